@@ -212,13 +212,25 @@ def _raw_value(rule: Rule) -> Column:
     return F.col(f"{rule.src_table.lower()}.{rule.src_column}")
 
 
-def rule_columns(joined: DataFrame, plan: Plan, target_schema: T.StructType) -> list[Column]:
-    """The projected columns in target order, each cast to the target type."""
+def rule_columns(
+    joined: DataFrame, plan: Plan, target_schema: T.StructType, fill_unprojected: bool = False
+) -> list[Column]:
+    """The projected columns in target order, each cast to the target type.
+
+    With ``fill_unprojected``, a target column whose only rules join without
+    projecting appears as NULL, so the result has one column per ruled
+    target column.
+    """
     by_name = {r.dest_column.lower(): r for r in plan.rules if r.projects}
+    ruled = {r.dest_column.lower() for r in plan.rules}
+    if fill_unprojected:
+        nulls = {f.name.lower(): F.lit(None).cast(f.dataType).alias(f.name) for f in target_schema.fields if f.name.lower() in ruled and f.name.lower() not in by_name}
+    else:
+        nulls = {}
     fields = [f for f in target_schema.fields if f.name.lower() in by_name]
     raws = [_raw_value(by_name[f.name.lower()]) for f in fields]
     if not raws:
-        return []
+        return list(nulls.values())
     source_types = joined.select(*[r.alias(f"c{i}") for i, r in enumerate(raws)]).schema
     out = []
     for f, raw, src in zip(fields, raws, source_types.fields):
@@ -227,6 +239,10 @@ def rule_columns(joined: DataFrame, plan: Plan, target_schema: T.StructType) ->
         if _blank(rule.special_value) and _blank(rule.special_function) and not _blank(rule.default_value):
             value = F.coalesce(value, F.lit(rule.default_value).cast(f.dataType))
         out.append(value.alias(f.name))
+    if nulls:
+        made = {c_name.lower(): col for c_name, col in zip([f.name for f in fields], out)}
+        made.update(nulls)
+        out = [made[f.name.lower()] for f in target_schema.fields if f.name.lower() in made]
     return out
 
 
@@ -238,6 +254,7 @@ def translate(
     conditions: Mapping[str, object] | None = None,
     carry: Mapping[str, str] | None = None,
     broadcast_rows: int = BROADCAST_LOOKUP_ROWS,
+    fill_unprojected: bool = False,
 ) -> DataFrame:
     """Rows of the base table reshaped to ``target``'s columns.
 
@@ -251,7 +268,7 @@ def translate(
     if conditions:
         joined = joined.where(matches(conditions))
     carried = [F.col(f"{base}.{src}").alias(name) for name, src in (carry or {}).items()]
-    return joined.select(*carried, *rule_columns(joined, plan, target_schema))
+    return joined.select(*carried, *rule_columns(joined, plan, target_schema, fill_unprojected))
 
 
 # Finding codes reported by ``validate``.

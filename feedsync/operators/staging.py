@@ -100,7 +100,10 @@ def stage_snapshot(
     kept = prune_years(raw, cutoff) if cutoff is not None else raw
     typed = stage_types(kept)
     if number:
-        order = [c.lower() for c in READ_ORDER]
+        # Read order first; rows tied on it (a row filed twice, possibly with
+        # changed values) are ordered by their values, so ids are repeatable.
+        first = [c.lower() for c in READ_ORDER]
+        order = first + [c for c in typed.columns if c not in first]
         typed = number_rows(typed, order, id_col="objectid", id_type="int")
     flag = over_limit(text_columns(typed), text_limit)
     rows = typed.where(~flag)

@@ -115,7 +115,9 @@ class SyncRun:
 
     # -- translation -----------------------------------------------------
 
-    def translated(self, dataset: Dataset, route: Route, staged: DataFrame | None = None) -> DataFrame:
+    def translated(
+        self, dataset: Dataset, route: Route, staged: DataFrame | None = None, fill_unprojected: bool = False
+    ) -> DataFrame:
         """Staged rows reshaped to the route's target, route filter applied.
 
         Carries ``__staged_id``. Targets with an id counter get ``objectid``
@@ -134,6 +136,7 @@ class SyncRun:
             target.schema,
             conditions=route.conditions,
             carry={STAGED_ID: "objectid"},
+            fill_unprojected=fill_unprojected,
         )
         base = id_base(target, self.store.read(REGISTRY_TABLE), route.target)
         if base is None:
