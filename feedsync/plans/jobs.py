@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedsync.operators.staging import stage_snapshot
 from feedsync.plans.config import (
     ALGAE_ROUTE,
+    FEED_GUARD,
     BENTHIC,
     CHEMISTRY_FEED,
     CHEMISTRY_ROUTE,
@@ -123,9 +124,16 @@ def publish_translated_view(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- sync ------------------------------------------------------------------
 
 
-def _sync_one(spark: SparkSession, data_dir: str, dataset: Dataset, target: str) -> DataFrame:
+def _sync_one(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: Dataset,
+    target: str,
+    update: bool = True,
+    guard: dict | None = FEED_GUARD,
+) -> DataFrame:
     run = SyncRun(spark, data_dir)
-    result = run.sync_dataset(dataset, targets=(target,))[0]
+    result = run.sync_dataset(dataset, targets=(target,), update=update, guard=guard)[0]
     run.write_report()
     if result.rows is None:
         raise RuntimeError(f"sync into {target} failed: {run.failures}")
@@ -185,3 +193,20 @@ def sync_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of one full run: per dataset, target and measure, the rows."""
     return SyncRun(spark, data_dir).sync_all()
+
+
+def upsert_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert without a guard: new keys insert, every existing key takes the
+    supplied columns."""
+    return _sync_one(spark, data_dir, BENTHIC, "unified_taxonomy", guard=None)
+
+
+def upsert_taxonomy_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert that updates an existing key only where the target row is the
+    feed's own (``record_origin = 'FEED'``)."""
+    return _sync_one(spark, data_dir, BENTHIC, "unified_taxonomy")
+
+
+def insert_missing_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the keys the target lacks; existing rows never change."""
+    return _sync_one(spark, data_dir, BENTHIC, "unified_taxonomy", update=False, guard=None)

@@ -146,8 +146,28 @@ class SyncRun:
 
     # -- merge -------------------------------------------------------------
 
-    def merge_route(self, dataset: Dataset, route: Route, translated: DataFrame) -> DataFrame:
-        """Quarantine NULL keys, dedupe, guarded upsert; returns the new target."""
+    def survivors(self, route: Route, translated: DataFrame) -> DataFrame:
+        """One row per key with no NULL key column: the lowest-numbered row
+        (lowest staged id for targets without an id counter)."""
+        keys = list(TARGETS[route.target].keys)
+        good = translated.where(~any_null(keys))
+        order = ["objectid", STAGED_ID] if "objectid" in good.columns else [STAGED_ID]
+        return dedupe(good, keys, order).drop(STAGED_ID)
+
+    def merge_route(
+        self,
+        dataset: Dataset,
+        route: Route,
+        translated: DataFrame,
+        update: bool = True,
+        guard: dict | None = FEED_GUARD,
+    ) -> DataFrame:
+        """Quarantine NULL keys, dedupe, upsert; returns the new target.
+
+        By default existing keys are updated only where the target row is
+        owned by the feed; ``guard=None`` updates every existing key and
+        ``update=False`` inserts missing keys only.
+        """
         keys = list(TARGETS[route.target].keys)
         stats = (
             translated.groupBy(*keys)
@@ -165,11 +185,9 @@ class SyncRun:
             null_key_columns(keys).alias("null_columns"),
         )
         self.store.write(f"{route.target}_key_quarantine", bad)
-        good = translated.where(~any_null(keys))
-        order = ["objectid", STAGED_ID] if "objectid" in good.columns else [STAGED_ID]
-        survivors = dedupe(good, keys, order).drop(STAGED_ID)
+        survivors = self.survivors(route, translated)
         target = self.store.read(route.target)
-        merged = upsert(target, survivors, keys, guard=FEED_GUARD, with_action=True)
+        merged = upsert(target, survivors, keys, update=update, guard=guard, with_action=True)
         obs = Observation(f"merge_{route.target}_{uuid.uuid4().hex[:8]}")
         merged = merged.observe(
             obs, *[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in ACTIONS]
@@ -184,11 +202,18 @@ class SyncRun:
         self._record(dataset.name, route.target, "rows_after", sum(counts.get(a, 0) for a in ACTIONS))
         return written
 
-    def sync_route(self, dataset: Dataset, route: Route, staged: DataFrame | None = None) -> RouteResult:
+    def sync_route(
+        self,
+        dataset: Dataset,
+        route: Route,
+        staged: DataFrame | None = None,
+        update: bool = True,
+        guard: dict | None = FEED_GUARD,
+    ) -> RouteResult:
         """Translate and merge one route; a failure leaves its target as it was."""
         try:
             tr = self.translated(dataset, route, staged)
-            return RouteResult(route.target, self.merge_route(dataset, route, tr), "ok")
+            return RouteResult(route.target, self.merge_route(dataset, route, tr, update, guard), "ok")
         except StopRequested:
             raise
         except Exception as exc:
@@ -198,12 +223,18 @@ class SyncRun:
             self.failures.append((route.target, repr(exc)))
             return RouteResult(route.target, None, "failed")
 
-    def sync_dataset(self, dataset: Dataset, targets: tuple[str, ...] | None = None) -> list[RouteResult]:
+    def sync_dataset(
+        self,
+        dataset: Dataset,
+        targets: tuple[str, ...] | None = None,
+        update: bool = True,
+        guard: dict | None = FEED_GUARD,
+    ) -> list[RouteResult]:
         """Stage once and sync every route (or the named ones)."""
         self.failures = []
         staged = self.stage(dataset)
         routes = [r for r in dataset.routes if targets is None or r.target in targets]
-        return [self.sync_route(dataset, r, staged) for r in routes]
+        return [self.sync_route(dataset, r, staged, update, guard) for r in routes]
 
     def advance_registry(self, targets: tuple[str, ...] | None = None) -> DataFrame:
         """Raise each registered target's floor to its largest objectid."""
