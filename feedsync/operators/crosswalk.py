@@ -174,9 +174,9 @@ def plan_rules(rules: Iterable[Rule], target: str, target_columns: Iterable[str]
     return Plan(target, kept, dropped, ordered)
 
 
-def _lookup(df: DataFrame, name: str, broadcast_rows: int) -> DataFrame:
+def _lookup(df: DataFrame, name: str, broadcast_rows: int, rows: int | None) -> DataFrame:
     side = df.alias(name)
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     return F.broadcast(side) if rows <= broadcast_rows else side
 
 
@@ -185,17 +185,22 @@ def join_lookups(
     base: str,
     joins: Iterable[Join],
     broadcast_rows: int = BROADCAST_LOOKUP_ROWS,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Left-join each lookup once to the base, each frame aliased by its name.
 
-    A lookup with repeated keys multiplies base rows; NULL keys never match.
+    A lookup is broadcast only when its row count (``sizes``, else counted
+    here) is at most ``broadcast_rows``; otherwise both sides shuffle and
+    adaptive execution splits skewed base partitions. A lookup with repeated
+    keys multiplies base rows; NULL keys never match.
     """
     tables = {k.lower(): v for k, v in tables.items()}
+    sizes = {k.lower(): v for k, v in (sizes or {}).items()}
     out = tables[base.lower()].alias(base.lower())
     for join in joins:
         if join.table not in tables:
             raise KeyError(f"lookup table {join.table} was not supplied")
-        side = _lookup(tables[join.table], join.table, broadcast_rows)
+        side = _lookup(tables[join.table], join.table, broadcast_rows, sizes.get(join.table))
         cond = None
         for src, on in join.pairs:
             test = F.col(f"{join.table}.{src}") == F.col(f"{join.base}.{on}")
@@ -255,6 +260,7 @@ def translate(
     carry: Mapping[str, str] | None = None,
     broadcast_rows: int = BROADCAST_LOOKUP_ROWS,
     fill_unprojected: bool = False,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Rows of the base table reshaped to ``target``'s columns.
 
@@ -264,7 +270,7 @@ def translate(
     """
     plan = plan_rules(rules, target, target_schema.fieldNames())
     base = plan.rules[0].src_base_table.lower()
-    joined = join_lookups(tables, base, plan.joins, broadcast_rows)
+    joined = join_lookups(tables, base, plan.joins, broadcast_rows, sizes)
     if conditions:
         joined = joined.where(matches(conditions))
     carried = [F.col(f"{base}.{src}").alias(name) for name, src in (carry or {}).items()]

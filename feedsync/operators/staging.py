@@ -89,13 +89,15 @@ def stage_snapshot(
     cutoff: int | None = DEFAULT_CUTOFF_YEAR,
     text_limit: int = STAGING_TEXT_LIMIT,
     number: bool = True,
+    id_start: int = 0,
 ) -> Staged:
     """Stage an export: prune years, type, number, and quarantine long text.
 
     ``objectid`` (int) is the 0-based position among the kept rows in read
     order. A row with any text longer than ``text_limit`` characters is not
     staged; it goes to the quarantine with its objectid. With ``number``
-    false no id is added, for reports that only need typed rows.
+    false no id is added, for reports that only need typed rows;
+    ``id_start`` offsets the ids, for exports staged in parts.
     """
     kept = prune_years(raw, cutoff) if cutoff is not None else raw
     typed = stage_types(kept)
@@ -104,7 +106,7 @@ def stage_snapshot(
         # changed values) are ordered by their values, so ids are repeatable.
         first = [c.lower() for c in READ_ORDER]
         order = first + [c for c in typed.columns if c not in first]
-        typed = number_rows(typed, order, id_col="objectid", id_type="int")
+        typed = number_rows(typed, order, id_col="objectid", start=id_start, id_type="int")
     flag = over_limit(text_columns(typed), text_limit)
     rows = typed.where(~flag)
     quarantine = typed.where(flag).withColumn("reason", F.lit(f"text over {text_limit} characters"))

@@ -36,7 +36,7 @@ from feedsync.plans.config import (
     Route,
 )
 from feedsync.session import fresh_run_folder
-from feedsync.store import TableStore
+from feedsync.store import TableStore, new_version
 
 STAGED_ID = "__staged_id"
 REPORT_SCHEMA = "dataset string, target string, measure string, rows bigint, status string"
@@ -78,6 +78,7 @@ class SyncRun:
         self.report_rows: list[tuple] = []
         self._staged: dict[str, DataFrame] = {}
         self._rules = None
+        self._lookup_rows: dict[str, int] = {}
         self.failures: list[tuple[str, str]] = []
 
     # -- bookkeeping -----------------------------------------------------
@@ -96,6 +97,12 @@ class SyncRun:
             self._rules = crosswalk.load_rules(self.store.read(RULES_TABLE))
         return self._rules
 
+    def lookup_rows(self, name: str) -> int:
+        """Row count of a lookup, counted once per run to size its join."""
+        if name not in self._lookup_rows:
+            self._lookup_rows[name] = self.store.read(name).count()
+        return self._lookup_rows[name]
+
     # -- staging -----------------------------------------------------------
 
     def stage(self, dataset: Dataset, record: bool = True) -> DataFrame:
@@ -137,6 +144,7 @@ class SyncRun:
             conditions=route.conditions,
             carry={STAGED_ID: "objectid"},
             fill_unprojected=fill_unprojected,
+            sizes={name: self.lookup_rows(name) for name in dataset.lookups},
         )
         base = id_base(target, self.store.read(REGISTRY_TABLE), route.target)
         if base is None:
@@ -161,6 +169,7 @@ class SyncRun:
         translated: DataFrame,
         update: bool = True,
         guard: dict | None = FEED_GUARD,
+        version_tag: str | None = None,
     ) -> DataFrame:
         """Quarantine NULL keys, dedupe, upsert; returns the new target.
 
@@ -169,22 +178,19 @@ class SyncRun:
         ``update=False`` inserts missing keys only.
         """
         keys = list(TARGETS[route.target].keys)
-        stats = (
-            translated.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(
-                F.coalesce(F.sum("n"), F.lit(0)).alias("translated"),
-                F.coalesce(F.sum(F.when(any_null(keys), F.col("n"))), F.lit(0)).alias("null_rows"),
-                F.count(F.when(~any_null(keys), 1)).alias("keys"),
-            )
-            .first()
+        seen = Observation(f"translated_{route.target}_{uuid.uuid4().hex[:8]}")
+        observed = translated.observe(
+            seen,
+            F.count(F.lit(1)).alias("translated"),
+            F.count(F.when(any_null(keys), 1)).alias("null_rows"),
         )
-        bad = translated.where(any_null(keys)).select(
+        bad = observed.where(any_null(keys)).select(
             F.lit(route.target).alias("target"),
             *[c for c in translated.columns if c != "target"],
             null_key_columns(keys).alias("null_columns"),
         )
         self.store.write(f"{route.target}_key_quarantine", bad)
+        stats = seen.get
         survivors = self.survivors(route, translated)
         target = self.store.read(route.target)
         merged = upsert(target, survivors, keys, update=update, guard=guard, with_action=True)
@@ -192,10 +198,12 @@ class SyncRun:
         merged = merged.observe(
             obs, *[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in ACTIONS]
         ).drop("action")
-        written = self.store.write(route.target, merged)
+        version = new_version() + (f"-{version_tag}" if version_tag else "")
+        written = self.store.write(route.target, merged, version=version)
         counts = obs.get
         self._record(dataset.name, route.target, "translated", stats["translated"])
-        self._record(dataset.name, route.target, "duplicate_rows", stats["translated"] - stats["null_rows"] - stats["keys"])
+        keys_merged = counts.get("inserted", 0) + counts.get("updated", 0) + counts.get("protected", 0)
+        self._record(dataset.name, route.target, "duplicate_rows", stats["translated"] - stats["null_rows"] - keys_merged)
         self._record(dataset.name, route.target, "quarantined_key", stats["null_rows"])
         for a in ACTIONS:
             self._record(dataset.name, route.target, a, counts.get(a, 0))
@@ -209,11 +217,13 @@ class SyncRun:
         staged: DataFrame | None = None,
         update: bool = True,
         guard: dict | None = FEED_GUARD,
+        version_tag: str | None = None,
     ) -> RouteResult:
         """Translate and merge one route; a failure leaves its target as it was."""
         try:
             tr = self.translated(dataset, route, staged)
-            return RouteResult(route.target, self.merge_route(dataset, route, tr, update, guard), "ok")
+            merged = self.merge_route(dataset, route, tr, update, guard, version_tag)
+            return RouteResult(route.target, merged, "ok")
         except StopRequested:
             raise
         except Exception as exc:

@@ -42,6 +42,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it already exists."""
     fs, jpath = _hadoop_path(spark, path)
