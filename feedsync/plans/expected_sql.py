@@ -178,3 +178,129 @@ SELECT
   CASE WHEN NOT in_t THEN NULL ELSE comments END AS comments
 FROM m
 """
+
+# Per export folder: rows, rows whose sample year precedes the folder year,
+# and the largest lag.
+LATE_ROWS_BY_FOLDER = """
+WITH r AS (
+  SELECT 'benthic' AS dataset, SnapshotFolder, SampleDate FROM benthic_snapshot
+  UNION ALL SELECT 'habitat', SnapshotFolder, SampleDate FROM habitat_snapshot
+  UNION ALL SELECT 'chemistry', SnapshotFolder, SampleDate FROM chemistry_snapshot
+), y AS (
+  SELECT dataset, SnapshotFolder AS snapshotfolder,
+    CAST(regexp_replace(SnapshotFolder, '[^0-9]', '', 'g') AS INTEGER) - year(SampleDate) AS lag
+  FROM r
+)
+SELECT dataset, snapshotfolder, count(*) AS rows,
+  count(*) FILTER (WHERE lag > 0) AS late_rows,
+  CAST(coalesce(max(lag) FILTER (WHERE lag > 0), 0) AS INTEGER) AS max_lag_years
+FROM y GROUP BY dataset, snapshotfolder
+"""
+
+# Chemistry folders from 2000 on with their year and row count.
+PRUNED_CHEMISTRY_FOLDERS = """
+SELECT SnapshotFolder AS snapshotfolder,
+  CAST(regexp_replace(SnapshotFolder, '[^0-9]', '', 'g') AS INTEGER) AS folder_year,
+  count(*) AS rows
+FROM chemistry_snapshot
+GROUP BY SnapshotFolder
+HAVING CAST(regexp_replace(SnapshotFolder, '[^0-9]', '', 'g') AS INTEGER) >= 2000
+"""
+
+_TARGET_ROWS = """
+  SELECT 'unified_taxonomy' AS target, stationcode, sampledate, record_origin FROM unified_taxonomy
+  UNION ALL SELECT 'unified_algae', stationcode, sampledate, record_origin FROM unified_algae
+  UNION ALL SELECT 'unified_phab', stationcode, sampledate, record_origin FROM unified_phab
+  UNION ALL SELECT 'unified_chemistry', stationcode, sampledate, record_origin FROM unified_chemistry
+"""
+
+# Share of each target's rows per owner; NULL owner is its own group.
+FEED_SHARE_BY_TARGET = f"""
+WITH t AS ({_TARGET_ROWS}), c AS (
+  SELECT target, record_origin, count(*) AS rows FROM t GROUP BY target, record_origin
+)
+SELECT target, record_origin, rows, rows / sum(rows) OVER (PARTITION BY target) AS share FROM c
+"""
+
+# Rows, feed-owned rows and distinct sample dates per target, station and year.
+ROWS_PER_STATION_YEAR = f"""
+WITH t AS ({_TARGET_ROWS})
+SELECT target, stationcode, CAST(year(sampledate) AS INTEGER) AS sample_year, count(*) AS rows,
+  count(*) FILTER (WHERE record_origin = 'FEED') AS feed_rows,
+  count(DISTINCT sampledate) AS samples
+FROM t GROUP BY target, stationcode, year(sampledate)
+"""
+
+# Station codes in the targets that the station lookup lacks.
+STATIONS_MISSING_FROM_LOOKUP = f"""
+WITH t AS ({_TARGET_ROWS})
+SELECT target, stationcode, count(*) AS rows FROM t
+WHERE stationcode NOT IN (SELECT stationcode FROM station_lookup)
+GROUP BY target, stationcode
+"""
+
+# Per target: the id high-water mark, the registry floor and the id base.
+ID_HIGH_WATER = """
+WITH m AS (
+  SELECT 'unified_taxonomy' AS table_name, coalesce(max(objectid), 0) AS max_objectid FROM unified_taxonomy
+  UNION ALL SELECT 'unified_algae', coalesce(max(objectid), 0) FROM unified_algae
+  UNION ALL SELECT 'unified_phab', coalesce(max(objectid), 0) FROM unified_phab
+  UNION ALL SELECT 'unified_chemistry', coalesce(max(objectid), 0) FROM unified_chemistry
+)
+SELECT m.table_name, CAST(m.max_objectid AS BIGINT) AS max_objectid, r.base_id AS floor,
+  CASE WHEN r.base_id IS NULL THEN NULL ELSE greatest(m.max_objectid, r.base_id) END AS base
+FROM m LEFT JOIN id_registry r ON r.table_name = m.table_name
+"""
+
+# Taxon names that differ only in case or white space.
+TAXA_NAME_VARIANTS = f"""
+WITH s AS ({STAGED_BENTHIC}), n AS (
+  SELECT finalid,
+    lower(trim(regexp_replace(finalid, '[\\s\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{0085}}]+', ' ', 'g'), ' ')) AS normal
+  FROM s WHERE finalid IS NOT NULL
+)
+SELECT normal, count(DISTINCT finalid) AS variants, count(*) AS rows
+FROM n GROUP BY normal HAVING count(DISTINCT finalid) >= 2
+"""
+
+# Chemistry result keys that repeat with different results.
+RESUBMITTED_RESULTS = f"""
+WITH s AS ({STAGED_CHEMISTRY})
+SELECT stationcode, sampledate, matrixname, analytename, fractionname, replicate,
+  count(DISTINCT result) + max(CASE WHEN result IS NULL THEN 1 ELSE 0 END) AS versions,
+  count(*) AS rows, min(result) AS min_result, max(result) AS max_result
+FROM s
+GROUP BY stationcode, sampledate, matrixname, analytename, fractionname, replicate
+HAVING count(DISTINCT result) + max(CASE WHEN result IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+# Staged benthic rows that reach neither benthic target, with the reason.
+UNROUTED_BENTHIC_ROWS = f"""
+WITH s AS ({STAGED_BENTHIC})
+SELECT s.objectid, s.collectionmethodcode,
+  CASE WHEN s.collectionmethodcode IS NULL THEN 'no_code'
+       WHEN m.collectionmethodname IS NULL THEN 'unknown_code'
+       ELSE 'other_method' END AS reason
+FROM s LEFT JOIN method_lookup m ON m.collectionmethodcode = s.collectionmethodcode
+WHERE s.collectionmethodcode IS NULL OR m.collectionmethodname IS NULL
+  OR m.collectionmethodname NOT IN ('BMI_RWB', 'BMI_RWB_MCM', 'BMI_TRC', 'BMI_SNARL',
+    'BMI_CSBP_Comp', 'BMI_CSBP_Trans', 'Algae_EMAP', 'Algae_RWB', 'Algae_SWAMP', 'Algae_Regional')
+"""
+
+# One translated taxonomy row per key, the lowest new id.
+DEDUPED_TAXONOMY = f"""
+SELECT * FROM ({TRANSLATED_TAXONOMY})
+QUALIFY row_number() OVER (
+  PARTITION BY stationcode, sampledate, collectionmethodcode, replicate, finalid, lifestagecode
+  ORDER BY objectid) = 1
+"""
+
+# Translated taxonomy rows whose key repeats, with the key's row count.
+DUPLICATE_TAXONOMY_KEYS = f"""
+SELECT * FROM (
+  SELECT objectid, stationcode, sampledate, collectionmethodcode, replicate, finalid, lifestagecode,
+    count(*) OVER (PARTITION BY stationcode, sampledate, collectionmethodcode, replicate, finalid,
+      lifestagecode) AS count
+  FROM ({TRANSLATED_TAXONOMY})
+) WHERE count > 1
+"""
