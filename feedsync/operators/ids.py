@@ -3,8 +3,8 @@
 A global ``row_number()`` runs in one task, and ``monotonically_increasing_id``
 leaves gaps. ``number_rows`` instead range-partitions the rows by the order,
 sorts each partition, takes each row's position within its partition, and
-checkpoints that frame so the sampled range boundaries and positions stay
-fixed even if an executor is lost. Each partition then adds the row count of
+writes that frame once to the shared work folder, so the sampled range
+boundaries and positions stay fixed even if an executor is lost. Each partition then adds the row count of
 all partitions before it. The per-partition counts are one row per partition,
 a size bounded by the partition count, so they are broadcast.
 """
@@ -16,17 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsync.session import work_root
+from feedsync.session import fresh_run_folder, work_root
 
 _PID = "__pid"
 _POS = "__pos"
 _OFF = "__off"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -34,6 +30,7 @@ def number_rows(
     start: int | Column = 0,
     id_type: str = "bigint",
     partitions: int | None = None,
+    range_prefix: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + 0-based position of the row in ``order``.
 
@@ -41,21 +38,26 @@ def number_rows(
     Rows tied on the whole order get consecutive ids in either order, so the
     order should be total up to exact copies. An existing ``id_col`` is
     replaced; the new column comes first.
+
+    With ``range_prefix`` only the first columns of the order pick the range
+    partition (rows equal on them stay together) and the full order sorts
+    within partitions: the same total order with a cheaper sample.
     """
     work_root(df.sparkSession)
-    n = partitions or _partitions(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    split_cols = order_cols[:range_prefix] if range_prefix else order_cols
     body = df.drop(id_col) if id_col in df.columns else df
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = (
-        body.repartitionByRange(n, *order_cols)
+        body.repartitionByRange(n, *split_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(
             _POS,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
         )
-        .checkpoint(eager=True)
     )
+    ranked = materialise(ranked, "ids")
     offsets = ranked.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n")).select(
         _PID,
         F.coalesce(
@@ -72,6 +74,16 @@ def number_rows(
     return numbered.select(id_col, *[f"`{c}`" for c in body.columns])
 
 
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the shared work
+    root and read it back, cutting its lineage: later reads see exactly the
+    rows written, and read only the columns they need."""
+    spark = df.sparkSession
+    folder = fresh_run_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def max_id(df: DataFrame, id_col: str = "objectid") -> Column:
     """Aggregate: the largest non-NULL id, 0 when there is none."""
     return F.coalesce(F.max(F.col(id_col)).cast("long"), F.lit(0).cast("long"))

@@ -106,7 +106,9 @@ def stage_snapshot(
         # changed values) are ordered by their values, so ids are repeatable.
         first = [c.lower() for c in READ_ORDER]
         order = first + [c for c in typed.columns if c not in first]
-        typed = number_rows(typed, order, id_col="objectid", start=id_start, id_type="int")
+        typed = number_rows(
+            typed, order, id_col="objectid", start=id_start, id_type="int", range_prefix=len(first)
+        )
     flag = over_limit(text_columns(typed), text_limit)
     rows = typed.where(~flag)
     quarantine = typed.where(flag).withColumn("reason", F.lit(f"text over {text_limit} characters"))

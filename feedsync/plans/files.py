@@ -28,7 +28,7 @@ def number_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benthic export row with a gap-free 0-based id in read order."""
     raw = Inputs(spark, data_dir).read(BENTHIC.table)
     order = list(READ_ORDER) + [c for c in raw.columns if c not in READ_ORDER]
-    numbered = number_rows(raw, order, id_col="objectid", id_type="bigint")
+    numbered = number_rows(raw, order, id_col="objectid", id_type="bigint", range_prefix=len(READ_ORDER))
     return numbered.select("objectid", *READ_ORDER)
 
 

@@ -150,7 +150,7 @@ class SyncRun:
         if base is None:
             return out
         order = [STAGED_ID] + [c for c in out.columns if c != STAGED_ID]
-        return number_rows(out, order, id_col="objectid", start=base + 1, id_type="bigint")
+        return number_rows(out, order, id_col="objectid", start=base + 1, id_type="bigint", range_prefix=1)
 
     # -- merge -------------------------------------------------------------
 
