@@ -133,7 +133,9 @@ def plan_rules(rules: Iterable[Rule], target: str, target_columns: Iterable[str]
 
     Rules naming a column the target lacks are dropped with their joins.
     Two different rules for one column, a lookup joined on two key sets, and
-    a join whose base is never reached are errors.
+    a join whose base is never reached are errors. A rule with broken join
+    keys is tolerated only when another rule joins the same table correctly
+    (``validate`` reports it either way).
     """
     columns = {c.lower() for c in target_columns}
     mine = [r for r in rules if r.dest_table.lower() == target.lower()]
@@ -150,13 +152,23 @@ def plan_rules(rules: Iterable[Rule], target: str, target_columns: Iterable[str]
             raise ValueError(f"two rules map {target}.{rule.dest_column}")
         seen[key] = rule
     joins: dict[str, Join] = {}
+    malformed: dict[str, ValueError] = {}
     for rule in kept:
         if not rule.joins:
             continue
-        join = join_of(rule)
+        try:
+            join = join_of(rule)
+        except ValueError as exc:
+            malformed.setdefault(rule.src_table.lower(), exc)
+            continue
         if join.table in joins and joins[join.table] != join:
             raise ValueError(f"{target} joins {join.table} on two different key sets")
         joins[join.table] = join
+    for table, exc in malformed.items():
+        # A rule whose key lists are broken relies on another rule joining
+        # the same table correctly; without one the rules cannot run.
+        if table not in joins:
+            raise exc
     bases = {r.src_base_table.lower() for r in kept}
     if len(bases) != 1:
         raise ValueError(f"{target} rules start from several base tables: {sorted(bases)}")
@@ -218,20 +230,29 @@ def _raw_value(rule: Rule) -> Column:
 
 
 def rule_columns(
-    joined: DataFrame, plan: Plan, target_schema: T.StructType, fill_unprojected: bool = False
+    joined: DataFrame,
+    plan: Plan,
+    target_schema: T.StructType,
+    fill_unprojected: bool = False,
+    keys: Iterable[str] = (),
 ) -> list[Column]:
     """The projected columns in target order, each cast to the target type.
 
     With ``fill_unprojected``, a target column whose only rules join without
     projecting appears as NULL, so the result has one column per ruled
-    target column.
+    target column. Key columns in ``keys`` that no rule projects always
+    appear as NULL, so such rows are set aside rather than merged.
     """
     by_name = {r.dest_column.lower(): r for r in plan.rules if r.projects}
     ruled = {r.dest_column.lower() for r in plan.rules}
+    fill = {k.lower() for k in keys}
     if fill_unprojected:
-        nulls = {f.name.lower(): F.lit(None).cast(f.dataType).alias(f.name) for f in target_schema.fields if f.name.lower() in ruled and f.name.lower() not in by_name}
-    else:
-        nulls = {}
+        fill |= ruled
+    nulls = {
+        f.name.lower(): F.lit(None).cast(f.dataType).alias(f.name)
+        for f in target_schema.fields
+        if f.name.lower() in fill and f.name.lower() not in by_name
+    }
     fields = [f for f in target_schema.fields if f.name.lower() in by_name]
     raws = [_raw_value(by_name[f.name.lower()]) for f in fields]
     if not raws:
@@ -261,20 +282,25 @@ def translate(
     broadcast_rows: int = BROADCAST_LOOKUP_ROWS,
     fill_unprojected: bool = False,
     sizes: Mapping[str, int] | None = None,
+    keys: Iterable[str] = (),
+    extra_joins: Iterable[Join] = (),
 ) -> DataFrame:
     """Rows of the base table reshaped to ``target``'s columns.
 
     ``conditions`` test source columns (``table.column``) after the joins.
     ``carry`` keeps extra base columns under new names, such as the staged
-    id used to order new ids.
+    id used to order new ids. ``extra_joins`` are lookups the conditions
+    need, joined when the rules do not already join that table.
     """
     plan = plan_rules(rules, target, target_schema.fieldNames())
     base = plan.rules[0].src_base_table.lower()
-    joined = join_lookups(tables, base, plan.joins, broadcast_rows, sizes)
+    joined_tables = {j.table for j in plan.joins}
+    joins = list(plan.joins) + [j for j in extra_joins if j.table not in joined_tables]
+    joined = join_lookups(tables, base, joins, broadcast_rows, sizes)
     if conditions:
         joined = joined.where(matches(conditions))
     carried = [F.col(f"{base}.{src}").alias(name) for name, src in (carry or {}).items()]
-    return joined.select(*carried, *rule_columns(joined, plan, target_schema, fill_unprojected))
+    return joined.select(*carried, *rule_columns(joined, plan, target_schema, fill_unprojected, keys))
 
 
 # Finding codes reported by ``validate``.

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedsync.operators.crosswalk import Join
+
 
 @dataclass(frozen=True)
 class Target:
@@ -22,8 +24,12 @@ class Target:
 
 @dataclass(frozen=True)
 class Route:
+    """Which translated rows reach ``target``: ``conditions`` on source
+    columns, and the lookup ``joins`` those conditions need."""
+
     target: str
     conditions: dict | None = None
+    joins: tuple[Join, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -56,8 +62,11 @@ ALGAE_METHODS = ("Algae_EMAP", "Algae_RWB", "Algae_SWAMP", "Algae_Regional")
 
 METHOD_NAME = "method_lookup.collectionmethodname"
 
-TAXONOMY_ROUTE = Route(TAXONOMY.name, {METHOD_NAME: list(TAXONOMY_METHODS)})
-ALGAE_ROUTE = Route(ALGAE.name, {METHOD_NAME: list(ALGAE_METHODS)})
+# The route filters test the method name looked up for the staged code.
+METHOD_JOIN = Join("method_lookup", "benthic_snapshot", (("collectionmethodcode", "collectionmethodcode"),))
+
+TAXONOMY_ROUTE = Route(TAXONOMY.name, {METHOD_NAME: list(TAXONOMY_METHODS)}, (METHOD_JOIN,))
+ALGAE_ROUTE = Route(ALGAE.name, {METHOD_NAME: list(ALGAE_METHODS)}, (METHOD_JOIN,))
 PHAB_ROUTE = Route(PHAB.name)
 CHEMISTRY_ROUTE = Route(CHEMISTRY.name)
 

@@ -145,6 +145,8 @@ class SyncRun:
             carry={STAGED_ID: "objectid"},
             fill_unprojected=fill_unprojected,
             sizes={name: self.lookup_rows(name) for name in dataset.lookups},
+            keys=TARGETS[route.target].keys,
+            extra_joins=route.joins,
         )
         base = id_base(target, self.store.read(REGISTRY_TABLE), route.target)
         if base is None:
