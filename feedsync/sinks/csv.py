@@ -83,7 +83,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The raw text of each record of the CSV files at ``path``, with the
     leading integer field parsed as ``objectid``. Each file is one task."""
     ship_package(spark)
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
 
     def records(batches):
         for batch in batches:
