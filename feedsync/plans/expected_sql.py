@@ -304,3 +304,154 @@ SELECT * FROM (
   FROM ({TRANSLATED_TAXONOMY})
 ) WHERE count > 1
 """
+
+# Habitat export from 2000 on, typed for staging and numbered in read order.
+STAGED_HABITAT = """
+WITH kept AS (
+  SELECT * FROM habitat_snapshot
+  WHERE CAST(regexp_replace(SnapshotFolder, '[^0-9]', '', 'g') AS INTEGER) >= 2000
+), typed AS (
+  SELECT
+    NULLIF(SnapshotFolder, '') AS snapshotfolder,
+    NULLIF(FileName, '') AS filename,
+    CAST(FileRow AS INTEGER) AS filerow,
+    NULLIF(Program, '') AS program,
+    NULLIF(StationCode, '') AS stationcode,
+    SampleDate AS sampledate,
+    NULLIF(CollectionMethodCode, '') AS collectionmethodcode,
+    NULLIF(MatrixName, '') AS matrixname,
+    NULLIF(AnalyteName, '') AS analytename,
+    NULLIF(FractionName, '') AS fractionname,
+    NULLIF(UnitName, '') AS unitname,
+    NULLIF(LocationCode, '') AS locationcode,
+    CAST(Replicate AS INTEGER) AS replicate,
+    NULLIF(VariableResult, '') AS variableresult,
+    CASE WHEN NOT isnan(Result) THEN TRY_CAST(Result AS DECIMAL(38, 8)) END AS result,
+    NULLIF(ResQualCode, '') AS resqualcode,
+    NULLIF(QACode, '') AS qacode,
+    NULLIF(ComplianceCode, '') AS compliancecode,
+    NULLIF(SampleComments, '') AS samplecomments
+  FROM kept
+), numbered AS (
+  SELECT CAST(row_number() OVER (ORDER BY snapshotfolder NULLS FIRST, filename NULLS FIRST,
+    filerow NULLS FIRST, program NULLS FIRST, stationcode NULLS FIRST, sampledate NULLS FIRST,
+    collectionmethodcode NULLS FIRST, matrixname NULLS FIRST, analytename NULLS FIRST,
+    fractionname NULLS FIRST, unitname NULLS FIRST, locationcode NULLS FIRST, replicate NULLS FIRST,
+    variableresult NULLS FIRST, result NULLS FIRST, resqualcode NULLS FIRST, qacode NULLS FIRST,
+    compliancecode NULLS FIRST, samplecomments NULLS FIRST) - 1 AS INTEGER) AS objectid, *
+  FROM typed
+)
+SELECT * FROM numbered
+WHERE NOT coalesce(greatest(
+  length(snapshotfolder), length(filename), length(program), length(stationcode),
+  length(collectionmethodcode), length(matrixname), length(analytename), length(fractionname),
+  length(unitname), length(locationcode), length(variableresult), length(resqualcode),
+  length(qacode), length(compliancecode), length(samplecomments)) > 500, false)
+"""
+
+# Staged chemistry rows in unified_chemistry's shape with the station looked
+# up on code and datum, numbered from the id base in staged order.
+TRANSLATED_CHEMISTRY = f"""
+WITH staged AS ({STAGED_CHEMISTRY}),
+base AS (
+  SELECT greatest(
+    (SELECT coalesce(max(objectid), 0) FROM unified_chemistry),
+    (SELECT base_id FROM id_registry WHERE table_name = 'unified_chemistry')) AS b
+),
+shaped AS (
+  SELECT s.objectid AS staged_id,
+    upper(trim(s.stationcode)) AS stationcode, s.sampledate, s.matrixname, s.analytename,
+    s.fractionname, s.replicate, s.unitname, CAST(s.result AS DOUBLE) AS result,
+    CAST(s.mdl AS DOUBLE) AS mdl, CAST(s.rl AS DOUBLE) AS rl, s.resqualcode, s.labbatch,
+    st.latitude, st.longitude, 'FEED' AS record_origin,
+    TIMESTAMP '2023-01-01 00:00:00' AS last_edited_date
+  FROM staged s
+  LEFT JOIN station_lookup st ON st.stationcode = s.stationcode AND st.datum = s.datum
+)
+SELECT CAST(row_number() OVER (ORDER BY staged_id) + (SELECT b FROM base) AS BIGINT) AS objectid,
+  * EXCLUDE (staged_id)
+FROM shaped
+"""
+
+# Staged benthic rows in unified_algae's shape, algae methods only.
+TRANSLATED_ALGAE = f"""
+WITH staged AS ({STAGED_BENTHIC}),
+base AS (
+  SELECT greatest(
+    (SELECT coalesce(max(objectid), 0) FROM unified_algae),
+    (SELECT base_id FROM id_registry WHERE table_name = 'unified_algae')) AS b
+),
+shaped AS (
+  SELECT s.objectid AS staged_id,
+    upper(trim(s.stationcode)) AS stationcode, s.sampledate, s.collectionmethodcode,
+    coalesce(s.replicate, 1) AS replicate, s.sampletypecode,
+    coalesce(s.finalid, 'Unknown') AS finalid, s.baresult, CAST(s.result AS DOUBLE) AS result,
+    coalesce(s.unitname, 'cells/cm2') AS unitname, s.labsampleid, s.resultqualcode,
+    m.collectionmethodname, coalesce(st.countyname, 'Not Recorded') AS countyname,
+    'FEED' AS record_origin, TIMESTAMP '2023-01-01 00:00:00' AS last_edited_date
+  FROM staged s
+  LEFT JOIN method_lookup m ON m.collectionmethodcode = s.collectionmethodcode
+  LEFT JOIN station_lookup st ON st.stationcode = s.stationcode
+  WHERE m.collectionmethodname IN ('Algae_EMAP', 'Algae_RWB', 'Algae_SWAMP', 'Algae_Regional')
+)
+SELECT CAST(row_number() OVER (ORDER BY staged_id) + (SELECT b FROM base) AS BIGINT) AS objectid,
+  * EXCLUDE (staged_id)
+FROM shaped
+"""
+
+# Staged habitat rows in unified_phab's shape; phab has no id counter.
+TRANSLATED_PHAB = f"""
+WITH staged AS ({STAGED_HABITAT})
+SELECT s.objectid AS staged_id,
+  upper(trim(s.stationcode)) AS stationcode, s.sampledate, s.analytename, s.locationcode,
+  coalesce(s.replicate, 1) AS replicate, s.fractionname, s.unitname, s.variableresult,
+  CAST(CASE WHEN s.result = -88 THEN NULL ELSE s.result END AS DOUBLE) AS result,
+  s.resqualcode, m.collectionmethodname, 'FEED' AS record_origin,
+  TIMESTAMP '2023-01-01 00:00:00' AS last_edited_date
+FROM staged s
+LEFT JOIN method_lookup m ON m.collectionmethodcode = s.collectionmethodcode
+"""
+
+# unified_phab after the guarded upsert: inserts get no objectid, updates
+# keep the target's; the lowest staged id picks each key's row.
+SYNCED_PHAB = f"""
+WITH tr AS ({TRANSLATED_PHAB}),
+src AS (
+  SELECT * FROM tr
+  WHERE stationcode IS NOT NULL AND sampledate IS NOT NULL AND analytename IS NOT NULL
+    AND locationcode IS NOT NULL AND replicate IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY stationcode, sampledate, analytename, locationcode, replicate ORDER BY staged_id) = 1
+),
+j AS (
+  SELECT t.*, s.stationcode AS s_stationcode, s.sampledate AS s_sampledate,
+    s.analytename AS s_analytename, s.locationcode AS s_locationcode, s.replicate AS s_replicate,
+    s.fractionname AS s_fractionname, s.unitname AS s_unitname, s.variableresult AS s_variableresult,
+    s.result AS s_result, s.resqualcode AS s_resqualcode,
+    s.collectionmethodname AS s_collectionmethodname, s.record_origin AS s_record_origin,
+    s.last_edited_date AS s_last_edited_date,
+    t.stationcode IS NOT NULL AS in_t, s.stationcode IS NOT NULL AS in_s
+  FROM unified_phab t
+  FULL OUTER JOIN src s
+    ON t.stationcode = s.stationcode AND t.sampledate = s.sampledate
+    AND t.analytename = s.analytename AND t.locationcode = s.locationcode
+    AND t.replicate = s.replicate
+),
+m AS (SELECT *, in_s AND (NOT in_t OR coalesce(record_origin = 'FEED', false)) AS take FROM j)
+SELECT
+  CASE WHEN NOT in_t THEN NULL ELSE objectid END AS objectid,
+  coalesce(stationcode, s_stationcode) AS stationcode,
+  coalesce(sampledate, s_sampledate) AS sampledate,
+  coalesce(analytename, s_analytename) AS analytename,
+  coalesce(locationcode, s_locationcode) AS locationcode,
+  coalesce(replicate, s_replicate) AS replicate,
+  CASE WHEN take THEN s_fractionname ELSE fractionname END AS fractionname,
+  CASE WHEN take THEN s_unitname ELSE unitname END AS unitname,
+  CASE WHEN take THEN s_variableresult ELSE variableresult END AS variableresult,
+  CASE WHEN take THEN s_result ELSE result END AS result,
+  CASE WHEN take THEN s_resqualcode ELSE resqualcode END AS resqualcode,
+  CASE WHEN take THEN s_collectionmethodname ELSE collectionmethodname END AS collectionmethodname,
+  CASE WHEN take THEN s_record_origin ELSE record_origin END AS record_origin,
+  CASE WHEN take THEN s_last_edited_date ELSE last_edited_date END AS last_edited_date
+FROM m
+"""

@@ -41,3 +41,18 @@ def test_odd_delivery_syncs_with_unique_keys_and_ids(spark, odd):
     assert out.where(F.col("objectid").isNotNull()).groupBy("objectid").count().where("count > 1").count() == 0
     view = jobs.translate_benthic_taxonomy(spark, odd)
     assert "collectionmethodname" in view.columns
+
+
+@pytest.mark.parametrize(
+    "job,sql_name",
+    [
+        (jobs.stage_habitat_snapshot, "STAGED_HABITAT"),
+        (jobs.translate_chemistry, "TRANSLATED_CHEMISTRY"),
+        (jobs.translate_benthic_algae, "TRANSLATED_ALGAE"),
+        (jobs.translate_habitat_phab, "TRANSLATED_PHAB"),
+        (jobs.sync_habitat_phab, "SYNCED_PHAB"),
+    ],
+    ids=lambda x: x if isinstance(x, str) else "",
+)
+def test_other_translations_match_sql(spark, small, job, sql_name):
+    assert_same(job(spark, small), duck(small), getattr(expected_sql, sql_name))
