@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.functions.folders import folder_year
 from feedsync.plans.config import BENTHIC, TAXONOMY, TAXONOMY_ROUTE, Inputs
 from feedsync.plans.sync import StopRequested, SyncRun
 from feedsync.session import fresh_run_folder
@@ -77,26 +76,14 @@ def resync_same_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def staged_years(staged: DataFrame) -> list[int]:
-    """Folder years present in a staging table, oldest first (one small
-    row per year)."""
-    rows = staged.select(folder_year(F.col("snapshotfolder")).alias("y")).distinct().collect()
-    return sorted(r["y"] for r in rows)
-
-
 def backfill_taxonomy_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the benthic export into unified_taxonomy one folder year at a
-    time, oldest first, each year merging into the previous year's result."""
+    time, oldest first, each year merging into the previous year's result
+    and writing the target before the next year starts."""
     store = _store(spark, data_dir, "backfill")
     run = SyncRun(spark, data_dir, store=store)
     staged = run.stage(BENTHIC)
-    result = None
-    for year in staged_years(staged):
-        part = staged.where(folder_year(F.col("snapshotfolder")) == year)
-        outcome = run.sync_route(BENTHIC, TAXONOMY_ROUTE, staged=part)
-        if outcome.rows is None:
-            raise RuntimeError(f"backfill of {year} failed: {run.failures}")
-        result = outcome.rows
+    result = run.sync_by_year(BENTHIC, TAXONOMY_ROUTE, staged)
     run.advance_registry((TAXONOMY.name,))
     run.write_report()
     return result if result is not None else store.read(TAXONOMY.name)

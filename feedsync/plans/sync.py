@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedsync.operators import crosswalk
 from feedsync.operators.ids import id_base, number_rows
+from feedsync.functions.folders import folder_year
 from feedsync.operators.keys import any_null, dedupe, null_key_columns
 from feedsync.operators.merge import ACTIONS, upsert
 from feedsync.operators.staging import DEFAULT_CUTOFF_YEAR, Staged, stage_snapshot
@@ -39,6 +40,9 @@ from feedsync.session import fresh_run_folder
 from feedsync.store import TableStore, new_version
 
 STAGED_ID = "__staged_id"
+YEAR = "__year"
+POSITION = "__position"
+FIRST = "__first"
 REPORT_SCHEMA = "dataset string, target string, measure string, rows bigint, status string"
 
 
@@ -248,6 +252,60 @@ class SyncRun:
         routes = [r for r in dataset.routes if targets is None or r.target in targets]
         return [self.sync_route(dataset, r, staged, update, guard) for r in routes]
 
+    def sync_by_year(
+        self,
+        dataset: Dataset,
+        route: Route,
+        staged: DataFrame,
+        version_tag: str | None = None,
+        skip: Callable[[int], bool] | None = None,
+    ) -> DataFrame | None:
+        """Merge ``staged`` into the route's target one folder year at a
+        time, oldest first, each year against the previous year's result.
+
+        Translation does not depend on the target, so it runs once for all
+        years: rows are numbered once by (folder year, staged id), and each
+        year only adds its own id base (the target's high-water mark after
+        the previous year) to the row's rank within its year. ``skip`` names
+        years already merged, for replays. Returns the last target written.
+        """
+        target = self.store.read(route.target)
+        tables = {dataset.table: staged}
+        for name in dataset.lookups:
+            tables[name] = self.store.read(name)
+        shaped = crosswalk.translate(
+            tables,
+            self.rules(),
+            route.target,
+            target.schema,
+            conditions=route.conditions,
+            carry={STAGED_ID: "objectid", YEAR: "snapshotfolder"},
+            sizes={name: self.lookup_rows(name) for name in dataset.lookups},
+            keys=TARGETS[route.target].keys,
+            extra_joins=route.joins,
+        ).withColumn(YEAR, folder_year(F.col(YEAR)))
+        order = [YEAR, STAGED_ID] + [c for c in shaped.columns if c not in (YEAR, STAGED_ID)]
+        ranked = number_rows(shaped, order, id_col=POSITION, id_type="bigint", range_prefix=2)
+        firsts = ranked.groupBy(YEAR).agg(F.min(POSITION).alias(FIRST))
+        years = sorted(r[YEAR] for r in firsts.select(YEAR).collect())
+        ranked = ranked.join(F.broadcast(firsts), YEAR)
+        written = None
+        for year in years:
+            if skip is not None and skip(year):
+                continue
+            rows = ranked.where(F.col(YEAR) == year)
+            current = self.store.read(route.target)
+            base = id_base(current, self.store.read(REGISTRY_TABLE), route.target)
+            body = [c for c in shaped.columns if c != YEAR]
+            if base is not None:
+                rank = F.col(POSITION) - F.col(FIRST) + F.lit(base + 1)
+                rows = rows.select(rank.cast("long").alias("objectid"), *body)
+            else:
+                rows = rows.select(*body)
+            tag = f"{version_tag}-y{year}" if version_tag else f"y{year}"
+            written = self.merge_route(dataset, route, rows, version_tag=tag)
+        return written
+
     def advance_registry(self, targets: tuple[str, ...] | None = None) -> DataFrame:
         """Raise each registered target's floor to its largest objectid."""
         registry = self.store.read(REGISTRY_TABLE)

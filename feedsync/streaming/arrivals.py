@@ -194,17 +194,9 @@ def sync_batch(
     staged_root = f"{run.store.root}/_stream_staging"
     stage_batch(spark, batch, batch_id, staged_root, cutoff)
     staged = spark.read.parquet(f"{staged_root}/rows/batch={batch_id:09d}")
-    years = sorted(
-        r["y"] for r in staged.select(folder_year(F.col("snapshotfolder")).alias("y")).distinct().collect()
-    )
-    for year in years:
-        tag = f"b{batch_id:09d}-y{year}"
-        if any(v.endswith(tag) for v in run.store.versions(route.target)):
-            continue
-        part = staged.where(folder_year(F.col("snapshotfolder")) == year)
-        outcome = run.sync_route(dataset, route, staged=part, version_tag=tag)
-        if outcome.rows is None:
-            raise RuntimeError(f"merge of batch {batch_id}, year {year} failed: {run.failures}")
+    tag = f"b{batch_id:09d}"
+    merged = {v.rsplit("-", 1)[-1] for v in run.store.versions(route.target) if f"-{tag}-" in v}
+    run.sync_by_year(dataset, route, staged, version_tag=tag, skip=lambda year: f"y{year}" in merged)
 
 
 def sync_stream(
