@@ -329,3 +329,68 @@ def advance_id_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.store.read(REGISTRY_TABLE).select(
         "table_name", "registration_id", F.col("base_id").cast("long").alias("base_id")
     )
+
+
+def sync_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one guarded taxonomy sync changed: per target column, the rows
+    whose value differs afterwards, plus the inserted and untouched row
+    counts, so a reviewer sees the effect of a run column by column."""
+    run = SyncRun(spark, data_dir)
+    before = run.store.read(TAXONOMY.name)
+    result = run.sync_dataset(BENTHIC, targets=(TAXONOMY.name,))[0]
+    if result.rows is None:
+        raise RuntimeError(f"taxonomy sync failed: {run.failures}")
+    keys = list(TAXONOMY.keys)
+    b, a = before.alias("b"), result.rows.alias("a")
+    cond = None
+    for k in keys:
+        test = F.col(f"b.{k}") == F.col(f"a.{k}")
+        cond = test if cond is None else cond & test
+    joined = b.join(a, cond, "full_outer")
+    both = F.col(f"b.{keys[0]}").isNotNull() & F.col(f"a.{keys[0]}").isNotNull()
+    others = [c for c in before.columns if c not in keys]
+    wide = joined.agg(
+        F.count(F.when(F.col(f"b.{keys[0]}").isNull(), 1)).alias("__inserted"),
+        *[F.count(F.when(both & ~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")), 1)).alias(c) for c in others],
+    )
+    entries = [F.struct(F.lit("(inserted rows)").alias("column_name"), F.col("__inserted").alias("changed_rows"))]
+    entries += [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("changed_rows")) for c in others]
+    return wide.select(F.explode(F.array(*entries)).alias("e")).select(
+        F.lit(TAXONOMY.name).alias("target"), "e.column_name", F.col("e.changed_rows").cast("long")
+    )
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows a full sync set aside, per dataset, target and reason: text too
+    long for staging, or NULL key columns (named), to drive feed fixes."""
+    run = SyncRun(spark, data_dir)
+    run.sync_all()
+    frames = []
+    for name, dataset in DATASETS.items():
+        text = run.store.read(f"{dataset.table}_quarantine")
+        frames.append(
+            text.groupBy().agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+                F.lit(name).alias("dataset"),
+                F.lit(None).cast("string").alias("target"),
+                F.lit("text_over_limit").alias("reason"),
+                F.lit(None).cast("string").alias("detail"),
+                "rows",
+            )
+        )
+        for route in dataset.routes:
+            keyq = run.store.read(f"{route.target}_key_quarantine")
+            frames.append(
+                keyq.groupBy(F.col("null_columns").alias("detail"))
+                .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+                .select(
+                    F.lit(name).alias("dataset"),
+                    F.lit(route.target).alias("target"),
+                    F.lit("null_key").alias("reason"),
+                    "detail",
+                    "rows",
+                )
+            )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.where(F.col("rows") > 0)
