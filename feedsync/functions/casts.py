@@ -46,17 +46,6 @@ def cast_to(column: Column, source: T.DataType, target: T.DataType) -> Column:
     return column.cast(target)
 
 
-def staging_type(dtype: T.DataType) -> T.DataType:
-    """One of the four staging types for an export column type."""
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return T.TimestampNTZType()
-    if is_integral(dtype):
-        return T.IntegerType()
-    if is_floating(dtype):
-        return STAGING_DECIMAL
-    return T.StringType()
-
-
 def staging_value(name: str, dtype: T.DataType) -> Column:
     """Coerce one export column to its staging type.
 
@@ -95,18 +84,3 @@ def over_limit(columns: list[str], limit: int = STAGING_TEXT_LIMIT) -> Column:
         out = out | test
     return out
 
-
-def parse_type(name: str) -> T.DataType:
-    """Parse a SQL type name, accepting the PostgreSQL spellings targets use."""
-    aliases = {
-        "character varying": "string",
-        "text": "string",
-        "double precision": "double",
-        "timestamp without time zone": "timestamp_ntz",
-        "timestamp with time zone": "timestamp",
-        "time without time zone": "string",
-        "numeric": "decimal(38,8)",
-        "integer": "int",
-    }
-    key = name.strip().lower()
-    return T._parse_datatype_string(aliases.get(key, key))

@@ -37,14 +37,6 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*[F.col(_q(k)) for k in keys]).agg(F.count(F.lit(1)).alias("count"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        test = left[k].eqNullSafe(right[k])
-        cond = test if cond is None else cond & test
-    return cond
-
-
 def duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, with ``count`` of its key.
 

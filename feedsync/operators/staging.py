@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from feedsync.functions.casts import (
     STAGING_TEXT_LIMIT,
     over_limit,
-    staging_type,
     staging_value,
 )
 from feedsync.functions.folders import folder_year
@@ -69,13 +68,6 @@ def stage_types(df: DataFrame) -> DataFrame:
     )
 
 
-def staged_schema(raw: T.StructType, with_id: bool = True) -> T.StructType:
-    fields = [T.StructField(f.name.lower(), staging_type(f.dataType), True) for f in raw.fields]
-    if with_id:
-        fields = [T.StructField("objectid", T.IntegerType(), True)] + fields
-    return T.StructType(fields)
-
-
 @dataclass
 class Staged:
     """Rows that fit staging, and rows set aside with their objectid."""
