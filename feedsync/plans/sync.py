@@ -42,6 +42,7 @@ from feedsync.store import TableStore, new_version
 STAGED_ID = "__staged_id"
 YEAR = "__year"
 POSITION = "__position"
+READ_KEY = "__read_"
 FIRST = "__first"
 REPORT_SCHEMA = "dataset string, target string, measure string, rows bigint, status string"
 
@@ -273,18 +274,26 @@ class SyncRun:
         tables = {dataset.table: staged}
         for name in dataset.lookups:
             tables[name] = self.store.read(name)
+        # Staged ids give the order within a year; rows staged without ids
+        # (arriving files) are ordered by their read order instead.
+        carry = {YEAR: "snapshotfolder"}
+        if "objectid" in staged.columns:
+            carry[STAGED_ID] = "objectid"
+        else:
+            carry.update({f"{READ_KEY}{c}": c for c in ("snapshotfolder", "filename", "filerow")})
         shaped = crosswalk.translate(
             tables,
             self.rules(),
             route.target,
             target.schema,
             conditions=route.conditions,
-            carry={STAGED_ID: "objectid", YEAR: "snapshotfolder"},
+            carry=carry,
             sizes={name: self.lookup_rows(name) for name in dataset.lookups},
             keys=TARGETS[route.target].keys,
             extra_joins=route.joins,
         ).withColumn(YEAR, folder_year(F.col(YEAR)))
-        order = [YEAR, STAGED_ID] + [c for c in shaped.columns if c not in (YEAR, STAGED_ID)]
+        first = [c for c in shaped.columns if c == STAGED_ID or c.startswith(READ_KEY)]
+        order = [YEAR] + first + [c for c in shaped.columns if c != YEAR and c not in first]
         ranked = number_rows(shaped, order, id_col=POSITION, id_type="bigint", range_prefix=2)
         firsts = ranked.groupBy(YEAR).agg(F.min(POSITION).alias(FIRST))
         years = sorted(r[YEAR] for r in firsts.select(YEAR).collect())
@@ -296,7 +305,10 @@ class SyncRun:
             rows = ranked.where(F.col(YEAR) == year)
             current = self.store.read(route.target)
             base = id_base(current, self.store.read(REGISTRY_TABLE), route.target)
-            body = [c for c in shaped.columns if c != YEAR]
+            body = [c for c in shaped.columns if c != YEAR and not c.startswith(READ_KEY)]
+            if STAGED_ID not in body:
+                rows = rows.withColumn(STAGED_ID, F.col(POSITION))
+                body = [STAGED_ID] + body
             if base is not None:
                 rank = F.col(POSITION) - F.col(FIRST) + F.lit(base + 1)
                 rows = rows.select(rank.cast("long").alias("objectid"), *body)

@@ -2,9 +2,10 @@
 
 A feed may deliver its export file by file instead of as one snapshot. The
 file stream source records which files each micro-batch consumed in its
-checkpoint, so after a restart every file is processed exactly once; each
-sink below is idempotent per batch id, so a batch replayed after a crash
-overwrites its own output instead of adding to it.
+checkpoint, so after a restart every file is processed exactly once. Each
+sink below writes a batch into a fresh folder and commits it with a marker;
+a batch replayed after a crash is either skipped (already committed) or
+written again to a new folder, and readers only read committed folders.
 
 * ``running_counts`` keeps a stateful count of rows per dataset, folder
   year and member file.
@@ -16,6 +17,8 @@ overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +28,7 @@ from feedsync.functions.folders import folder_year, path_part
 from feedsync.operators.staging import DEFAULT_CUTOFF_YEAR, stage_snapshot
 from feedsync.plans.config import BENTHIC, TAXONOMY_ROUTE, Dataset, Route
 from feedsync.plans.sync import SyncRun
-from feedsync.store import list_names, make_dirs, path_exists, touch
+from feedsync.store import list_names, make_dirs, touch
 
 
 def member_stream(
@@ -59,6 +62,10 @@ def member_schema(full: T.StructType) -> T.StructType:
     return T.StructType([f for f in full.fields if f.name not in ("SnapshotFolder", "FileName")])
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 # -- running counts ----------------------------------------------------------
 
 
@@ -82,11 +89,14 @@ def running_counts(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_counts(counts: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep the latest complete count table at ``out/<batch id>``; a
-    replayed batch rewrites its own folder."""
+    """Keep each batch's complete count table in a fresh folder under
+    ``out/data`` and commit it with a marker under ``out/done``; a replayed
+    batch writes a new folder, and readers take the newest committed one."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id:09d}")
+        name = f"{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{out}/data/{name}")
+        touch(spark_of(batch), f"{out}/done/{name}")
 
     return (
         counts.writeStream.outputMode("complete")
@@ -100,8 +110,8 @@ def write_counts(counts: DataFrame, out: str, checkpoint: str) -> StreamingQuery
 def folder_year_totals(spark: SparkSession, out: str) -> DataFrame:
     """Rows and files per dataset and folder year, from the newest count
     table the stream committed."""
-    latest = list_names(spark, out)[-1]
-    counts = spark.read.parquet(f"{out}/{latest}")
+    latest = list_names(spark, f"{out}/done")[-1]
+    counts = spark.read.parquet(f"{out}/data/{latest}")
     return counts.groupBy("dataset", "folder_year").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count_distinct("SnapshotFolder", "FileName").cast("long").alias("files"),
@@ -111,18 +121,17 @@ def folder_year_totals(spark: SparkSession, out: str) -> DataFrame:
 # -- staging -----------------------------------------------------------------
 
 
-def _ledger_base(spark: SparkSession, ledger: str, batch_id: int) -> int:
-    """First free id for ``batch_id``: one past the ids of earlier batches.
+def _ledger(spark: SparkSession, ledger: str) -> list[tuple[int, int, int, str]]:
+    """Committed batches as (batch id, first id, ids used, folder name).
 
-    The ledger holds one tiny entry per committed batch, named
-    ``<batch>-<first id>-<rows>``, so a replayed batch reuses its own range.
+    Each entry is an empty marker named ``<batch>-<first>-<used>-<folder>``,
+    created only after the batch's rows were written.
     """
-    base = 0
+    out = []
     for name in list_names(spark, ledger):
-        b, first, rows = (int(x) for x in name.split("-"))
-        if b < batch_id:
-            base = max(base, first + rows)
-    return base
+        b, first, used, folder = name.split("-", 3)
+        out.append((int(b), int(first), int(used), folder))
+    return out
 
 
 def stage_batch(
@@ -131,23 +140,28 @@ def stage_batch(
     batch_id: int,
     out: str,
     cutoff: int = DEFAULT_CUTOFF_YEAR,
-) -> None:
-    """Stage one micro-batch and write it under ``out`` for this batch id.
+) -> str:
+    """Stage one micro-batch into a fresh folder under ``out`` and commit it
+    in the ledger; returns the committed folder name.
 
     Rows are numbered after the ids of all earlier batches, in read order
     within the batch, so ids are unique and rise within each file. Rows with
     over-long text go to the quarantine with their ids, as in batch staging.
+    A batch already in the ledger is not staged again.
     """
     ledger = f"{out}/_ledger"
-    base = _ledger_base(spark, ledger, batch_id)
+    committed = _ledger(spark, ledger)
+    for b, _, _, folder in committed:
+        if b == batch_id:
+            return folder
+    base = max([first + used for b, first, used, _ in committed if b < batch_id], default=0)
     staged = stage_snapshot(batch, cutoff=cutoff, id_start=base)
-    suffix = f"batch={batch_id:09d}"
-    staged.rows.write.mode("overwrite").parquet(f"{out}/rows/{suffix}")
-    staged.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/{suffix}")
-    used = spark.read.parquet(f"{out}/rows/{suffix}").count() + spark.read.parquet(f"{out}/quarantine/{suffix}").count()
-    entry = f"{ledger}/{batch_id}-{base}-{used}"
-    if not path_exists(spark, entry):
-        touch(spark, entry)
+    folder = f"{batch_id:09d}{uuid.uuid4().hex[:8]}"
+    staged.rows.write.parquet(f"{out}/rows/{folder}")
+    staged.quarantine.write.parquet(f"{out}/quarantine/{folder}")
+    used = spark.read.parquet(f"{out}/rows/{folder}").count() + spark.read.parquet(f"{out}/quarantine/{folder}").count()
+    touch(spark, f"{ledger}/{batch_id}-{base}-{used}-{folder}")
+    return folder
 
 
 def stage_stream(
@@ -172,7 +186,10 @@ def stage_stream(
 
 
 def staged_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/rows").drop("batch")
+    """The staged rows of every committed batch (unfinished attempts are
+    never read)."""
+    folders = [f"{out}/rows/{folder}" for _, _, _, folder in _ledger(spark, f"{out}/_ledger")]
+    return spark.read.parquet(*folders)
 
 
 # -- sync --------------------------------------------------------------------
@@ -187,13 +204,13 @@ def sync_batch(
     cutoff: int = DEFAULT_CUTOFF_YEAR,
 ) -> None:
     """Merge one micro-batch, one guarded upsert per folder year, oldest
-    first. Each year's new target version is named after the batch and
-    year, and switching to it is the commit, so a replayed batch skips the
-    years it already merged."""
-    spark = run.spark
-    staged_root = f"{run.store.root}/_stream_staging"
-    stage_batch(spark, batch, batch_id, staged_root, cutoff)
-    staged = spark.read.parquet(f"{staged_root}/rows/batch={batch_id:09d}")
+    first. Rows are typed as in staging and ordered by read order within a
+    year. Each year's new target version is named after the batch and year,
+    and switching to it is the commit, so a replayed batch skips the years
+    it already merged."""
+    if batch.isEmpty():
+        return
+    staged = stage_snapshot(batch, cutoff=cutoff, number=False).rows
     tag = f"b{batch_id:09d}"
     merged = {v.rsplit("-", 1)[-1] for v in run.store.versions(route.target) if f"-{tag}-" in v}
     run.sync_by_year(dataset, route, staged, version_tag=tag, skip=lambda year: f"y{year}" in merged)
