@@ -47,12 +47,13 @@ def number_rows(
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     split_cols = order_cols[:range_prefix] if range_prefix else order_cols
     body = df.drop(id_col) if id_col in df.columns else df
-    # Without a fixed count adaptive execution sizes the ranges from the data
-    # (merging small adjacent ones); partition ids stay in range order, which
-    # is all the offsets rely on.
-    spread = body.repartitionByRange(partitions, *split_cols) if partitions else body.repartitionByRange(*split_cols)
+    # The range count follows spark.sql.shuffle.partitions, which a cluster
+    # sizes to its data; a fixed count also keeps the sampled boundaries
+    # independent of runtime statistics.
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = (
-        spread.sortWithinPartitions(*order_cols)
+        body.repartitionByRange(n, *split_cols)
+        .sortWithinPartitions(*order_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(
             _POS,

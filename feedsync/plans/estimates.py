@@ -64,7 +64,7 @@ def approx_result_quantiles_by_analyte(spark: SparkSession, data_dir: str) -> Da
 
 def approx_distinct_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target: translated rows (exact) and estimated distinct keys."""
-    _, translated = _all_translated(spark, data_dir)
+    _, translated = _all_translated(spark, data_dir, number=False)
     frames = []
     for name, tr in translated.items():
         keys = list(TARGETS[name].keys)

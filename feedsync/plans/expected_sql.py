@@ -455,3 +455,25 @@ SELECT
   CASE WHEN take THEN s_last_edited_date ELSE last_edited_date END AS last_edited_date
 FROM m
 """
+
+# Per target: translated rows, distinct keys (NULL equals NULL), repeated
+# keys and the rows sharing a repeated key.
+DUPLICATE_KEYS_BY_DATASET = f"""
+WITH k AS (
+  SELECT 'unified_taxonomy' AS target, count(*) AS n FROM ({TRANSLATED_TAXONOMY})
+  GROUP BY stationcode, sampledate, collectionmethodcode, replicate, finalid, lifestagecode
+  UNION ALL
+  SELECT 'unified_algae', count(*) FROM ({TRANSLATED_ALGAE})
+  GROUP BY stationcode, sampledate, collectionmethodcode, replicate, sampletypecode, finalid
+  UNION ALL
+  SELECT 'unified_phab', count(*) FROM ({TRANSLATED_PHAB})
+  GROUP BY stationcode, sampledate, analytename, locationcode, replicate
+  UNION ALL
+  SELECT 'unified_chemistry', count(*) FROM ({TRANSLATED_CHEMISTRY})
+  GROUP BY stationcode, sampledate, matrixname, analytename, fractionname, replicate
+)
+SELECT target, sum(n) AS translated_rows, count(*) AS distinct_keys,
+  count(*) FILTER (WHERE n > 1) AS repeated_keys,
+  coalesce(sum(n) FILTER (WHERE n > 1), 0) AS rows_in_repeats
+FROM k GROUP BY target
+"""

@@ -181,15 +181,16 @@ def resubmitted_results(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- translated feed -------------------------------------------------------
 
 
-def _all_translated(spark: SparkSession, data_dir: str) -> tuple[SyncRun, dict[str, DataFrame]]:
+def _all_translated(spark: SparkSession, data_dir: str, number: bool = True) -> tuple[SyncRun, dict[str, DataFrame]]:
     run = SyncRun(spark, data_dir)
-    return run, {route.target: run.translated(ds, route) for ds, route in ROUTES}
+    return run, {route.target: run.translated(ds, route, number=number) for ds, route in ROUTES}
 
 
 def duplicate_keys_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target: translated rows, distinct keys, repeated keys and the
-    rows they cover, before deduplication."""
-    _, translated = _all_translated(spark, data_dir)
+    rows they cover, before deduplication. Ids play no part, so the feed is
+    translated without numbering."""
+    _, translated = _all_translated(spark, data_dir, number=False)
     frames = [
         key_stats(tr, list(TARGETS[name].keys)).select(F.lit(name).alias("target"), "*")
         for name, tr in translated.items()

@@ -128,15 +128,27 @@ class SyncRun:
     # -- translation -----------------------------------------------------
 
     def translated(
-        self, dataset: Dataset, route: Route, staged: DataFrame | None = None, fill_unprojected: bool = False
+        self,
+        dataset: Dataset,
+        route: Route,
+        staged: DataFrame | None = None,
+        fill_unprojected: bool = False,
+        number: bool = True,
     ) -> DataFrame:
         """Staged rows reshaped to the route's target, route filter applied.
 
         Carries ``__staged_id``. Targets with an id counter get ``objectid``
         = base + rank by staged id, the base being the larger of the target's
-        largest objectid and its registry floor.
+        largest objectid and its registry floor. With ``number`` false no ids
+        are assigned, for reports that only need the translated values.
         """
-        staged = self.stage(dataset) if staged is None else staged
+        if staged is None:
+            if number:
+                staged = self.stage(dataset)
+            else:
+                raw = self.inputs.read(dataset.table)
+                typed = stage_snapshot(raw, cutoff=self.cutoff, number=False).rows
+                staged = typed.withColumn("objectid", F.lit(None).cast("int"))
         target = self.store.read(route.target)
         tables = {dataset.table: staged}
         for name in dataset.lookups:
@@ -153,6 +165,8 @@ class SyncRun:
             keys=TARGETS[route.target].keys,
             extra_joins=route.joins,
         )
+        if not number:
+            return out.drop(STAGED_ID)
         base = id_base(target, self.store.read(REGISTRY_TABLE), route.target)
         if base is None:
             return out

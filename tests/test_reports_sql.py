@@ -19,6 +19,7 @@ CASES = [
     (reports.unrouted_benthic_rows, "UNROUTED_BENTHIC_ROWS"),
     (steps.dedupe_translated_taxonomy, "DEDUPED_TAXONOMY"),
     (steps.duplicate_taxonomy_keys, "DUPLICATE_TAXONOMY_KEYS"),
+    (reports.duplicate_keys_by_dataset, "DUPLICATE_KEYS_BY_DATASET"),
 ]
 
 
