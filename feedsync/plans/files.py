@@ -63,7 +63,7 @@ def read_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the benthic export, write it as headerless CSV, and read the
     files back as one raw record per staged row."""
-    staged = SyncRun(spark, data_dir).stage(BENTHIC)
+    staged = SyncRun(spark, data_dir, persist_staging=False).stage(BENTHIC)
     folder = fresh_run_folder(spark, "csv")
     write_csv(staged, folder)
     return read_records(spark, folder)
@@ -72,7 +72,7 @@ def export_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round trip of the CSV hand-off: export the staged benthic rows, then
     load the files by position into the staged schema."""
-    staged = SyncRun(spark, data_dir).stage(BENTHIC)
+    staged = SyncRun(spark, data_dir, persist_staging=False).stage(BENTHIC)
     folder = fresh_run_folder(spark, "csv")
     write_csv(staged, folder)
     return read_csv(spark, folder, staged.schema)

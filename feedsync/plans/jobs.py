@@ -79,7 +79,7 @@ def translated_rows(run: SyncRun, dataset: Dataset, route: Route, keep_staged_id
 
 
 def _publish(spark: SparkSession, data_dir: str, dataset: Dataset, route: Route) -> DataFrame:
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     out = run.translated(dataset, route, fill_unprojected=True)
     if "objectid" in out.columns:
         out = out.drop(STAGED_ID)

@@ -118,7 +118,7 @@ def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrouted_benthic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged benthic rows that reach neither benthic target, with why."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     staged = run.stage(BENTHIC)
     methods = F.broadcast(run.store.read("method_lookup").select("collectionmethodcode", "collectionmethodname"))
     joined = staged.select("objectid", "collectionmethodcode").join(methods, "collectionmethodcode", "left")
@@ -204,7 +204,7 @@ def duplicate_keys_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translated benthic rows that cannot merge because a key is NULL;
     written as the quarantine table."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     frames = []
     for route in (TAXONOMY_ROUTE, ALGAE_ROUTE):
         tr = translated_rows(run, BENTHIC, route)
@@ -218,7 +218,7 @@ def quarantine_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _preview(spark: SparkSession, data_dir: str) -> tuple[SyncRun, DataFrame, DataFrame]:
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     tr = run.translated(BENTHIC, TAXONOMY_ROUTE)
     src = conform(run.survivors(TAXONOMY_ROUTE, tr), run.store.read(TAXONOMY.name).schema)
     target = run.store.read(TAXONOMY.name)

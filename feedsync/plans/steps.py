@@ -81,19 +81,19 @@ def apply_rules(
 
 def map_rule_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain column rules of unified_taxonomy: base columns renamed and cast."""
-    return apply_rules(SyncRun(spark, data_dir), BENTHIC, TAXONOMY.name, _is_plain_column)
+    return apply_rules(SyncRun(spark, data_dir, persist_staging=False), BENTHIC, TAXONOMY.name, _is_plain_column)
 
 
 def map_rule_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column rules with a default: the cast value, or the default when NULL
     (a lookup miss included)."""
-    return apply_rules(SyncRun(spark, data_dir), BENTHIC, TAXONOMY.name, _has_default)
+    return apply_rules(SyncRun(spark, data_dir, persist_staging=False), BENTHIC, TAXONOMY.name, _has_default)
 
 
 def map_rule_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constant rules: a typed literal wins over the column the rule names.
     The staged ``program`` is shown beside it."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     out = apply_rules(run, BENTHIC, TAXONOMY.name, _is_constant)
     staged = run.stage(BENTHIC).select("objectid", "program")
     return out.join(staged, "objectid").select("objectid", "record_origin", "program")
@@ -102,13 +102,13 @@ def map_rule_constants(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_rule_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expression rules evaluated over the staged and joined tables, the
     whole expression cast to the target type."""
-    return apply_rules(SyncRun(spark, data_dir), BENTHIC, TAXONOMY.name, _is_expression)
+    return apply_rules(SyncRun(spark, data_dir, persist_staging=False), BENTHIC, TAXONOMY.name, _is_expression)
 
 
 def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translated taxonomy rows reduced to the columns unified_taxonomy
     shares with them, in target order and types."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     tr = translated_rows(run, BENTHIC, TAXONOMY_ROUTE)
     return conform(tr, run.store.read(TAXONOMY.name).schema)
 
@@ -118,7 +118,7 @@ def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged benthic rows passing ANDed equality tests."""
-    staged = SyncRun(spark, data_dir).stage(BENTHIC)
+    staged = SyncRun(spark, data_dir, persist_staging=False).stage(BENTHIC)
     cond = {"program": "Ambient Bioassessment", "lifestagecode": "L"}
     return staged.where(matches(cond)).select("objectid", "program", "lifestagecode")
 
@@ -133,7 +133,7 @@ def _joined(run: SyncRun, dataset: Dataset, joins: list[Join]) -> DataFrame:
 def filter_route_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged benthic rows whose looked-up method name is an invertebrate
     route; codes that miss the lookup drop out."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     method = Join("method_lookup", BENTHIC.table, (("collectionmethodcode", "collectionmethodcode"),))
     joined = _joined(run, BENTHIC, [method])
     kept = joined.where(matches({METHOD_NAME: list(TAXONOMY_METHODS)}))
@@ -147,7 +147,7 @@ def filter_route_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged chemistry rows enriched from the station lookup on the code as
     staged; misses keep NULL lookup columns."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     station = Join("station_lookup", CHEMISTRY_FEED.table, (("stationcode", "stationcode"),))
     joined = _joined(run, CHEMISTRY_FEED, [station])
     base = CHEMISTRY_FEED.table
@@ -168,7 +168,7 @@ def _target_joins(run: SyncRun, target: str) -> list[Join]:
 def join_station_datum_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged chemistry rows enriched from the station lookup on station code
     and datum, as the chemistry rules pair them."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     joins = [j for j in _target_joins(run, "unified_chemistry") if j.table == "station_lookup"]
     joined = _joined(run, CHEMISTRY_FEED, joins)
     base = CHEMISTRY_FEED.table
@@ -184,7 +184,7 @@ def join_station_datum_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_method_and_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged benthic rows with every lookup the taxonomy rules name, each
     joined once in dependency order; no defaults applied."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     joined = _joined(run, BENTHIC, _target_joins(run, TAXONOMY.name))
     return joined.select(
         F.col(f"{BENTHIC.table}.objectid"),
@@ -195,7 +195,7 @@ def join_method_and_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that would be ignored or break a run, with the reason."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     targets = {name: run.store.read(name).columns for name in TARGETS}
     return crosswalk.validate(spark, run.store.read("xwalk_rules"), targets)
 
@@ -205,14 +205,14 @@ def validate_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_translated_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One translated taxonomy row per key: the one with the lowest new id."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     tr = translated_rows(run, BENTHIC, TAXONOMY_ROUTE)
     return dedupe(tr, list(TAXONOMY.keys), ["objectid"])
 
 
 def duplicate_taxonomy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every translated taxonomy row whose key repeats, with the count."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     tr = translated_rows(run, BENTHIC, TAXONOMY_ROUTE)
     keys = list(TAXONOMY.keys)
     return duplicates(tr.select("objectid", *keys), keys).select("objectid", *keys, "count")
@@ -220,14 +220,14 @@ def duplicate_taxonomy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_taxonomy_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """New ids of the translated taxonomy rows: base + rank of staged id."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     tr = run.translated(BENTHIC, TAXONOMY_ROUTE)
     return tr.select(F.col(STAGED_ID).alias("staged_id"), "objectid")
 
 
 def id_high_water_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target: largest objectid, registry floor and the base for new ids."""
-    run = SyncRun(spark, data_dir)
+    run = SyncRun(spark, data_dir, persist_staging=False)
     registry = run.store.read(REGISTRY_TABLE)
     frames = [id_high_water(run.store.read(name), registry, name) for name in TARGETS]
     out = frames[0]

@@ -63,7 +63,10 @@ class SyncRun:
 
     Tables the run writes (staging, quarantines, targets, registry, report)
     go to ``store``; by default a fresh folder under the shared work root,
-    seeded with the delivery's lookups, rules, registry and targets.
+    seeded with the delivery's lookups, rules, registry and targets. With
+    ``persist_staging`` false the staged rows are used where they were
+    numbered (already written once) and no staging table is replaced, for
+    jobs that only inspect or translate them.
     """
 
     def __init__(
@@ -73,8 +76,10 @@ class SyncRun:
         store: TableStore | None = None,
         cutoff: int | None = DEFAULT_CUTOFF_YEAR,
         on_step: Callable[[str, str], None] | None = None,
+        persist_staging: bool = True,
     ):
         self.spark = spark
+        self.persist_staging = persist_staging
         self.inputs = Inputs(spark, data_dir)
         self.store = store or TableStore(spark, fresh_run_folder(spark, "sync"), self.inputs.seeds())
         if on_step is not None:
@@ -116,12 +121,19 @@ class SyncRun:
             return self._staged[dataset.name]
         raw = self.inputs.read(dataset.table)
         staged: Staged = stage_snapshot(raw, cutoff=self.cutoff)
-        rows = self.store.write(dataset.table, staged.rows)
-        quarantine = self.store.write(f"{dataset.table}_quarantine", staged.quarantine)
+        if not self.persist_staging:
+            self._staged[dataset.name] = staged.rows
+            return staged.rows
+        kept = Observation(f"staged_{dataset.name}_{uuid.uuid4().hex[:8]}")
+        held = Observation(f"quarantined_{dataset.name}_{uuid.uuid4().hex[:8]}")
+        rows = self.store.write(dataset.table, staged.rows.observe(kept, F.count(F.lit(1)).alias("n")))
+        self.store.write(
+            f"{dataset.table}_quarantine", staged.quarantine.observe(held, F.count(F.lit(1)).alias("n"))
+        )
         if record:
             self._record(dataset.name, None, "read", raw.count())
-            self._record(dataset.name, None, "staged", rows.count())
-            self._record(dataset.name, None, "quarantined_text", quarantine.count())
+            self._record(dataset.name, None, "staged", kept.get["n"])
+            self._record(dataset.name, None, "quarantined_text", held.get["n"])
         self._staged[dataset.name] = rows
         return rows
 
