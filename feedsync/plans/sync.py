@@ -187,6 +187,15 @@ class SyncRun:
 
     # -- merge -------------------------------------------------------------
 
+    def null_key_rows(self, route: Route, translated: DataFrame) -> DataFrame:
+        """Translated rows with a NULL key column, naming those columns."""
+        keys = list(TARGETS[route.target].keys)
+        return translated.where(any_null(keys)).select(
+            F.lit(route.target).alias("target"),
+            *[c for c in translated.columns if c != "target"],
+            null_key_columns(keys).alias("null_columns"),
+        )
+
     def survivors(self, route: Route, translated: DataFrame) -> DataFrame:
         """One row per key with no NULL key column: the lowest-numbered row
         (lowest staged id for targets without an id counter)."""
@@ -203,27 +212,30 @@ class SyncRun:
         update: bool = True,
         guard: dict | None = FEED_GUARD,
         version_tag: str | None = None,
+        write_quarantine: bool = True,
     ) -> DataFrame:
         """Quarantine NULL keys, dedupe, upsert; returns the new target.
 
         By default existing keys are updated only where the target row is
         owned by the feed; ``guard=None`` updates every existing key and
-        ``update=False`` inserts missing keys only.
+        ``update=False`` inserts missing keys only. Callers that quarantine
+        NULL keys themselves pass ``write_quarantine=False``.
         """
         keys = list(TARGETS[route.target].keys)
-        seen = Observation(f"translated_{route.target}_{uuid.uuid4().hex[:8]}")
-        observed = translated.observe(
-            seen,
-            F.count(F.lit(1)).alias("translated"),
-            F.count(F.when(any_null(keys), 1)).alias("null_rows"),
-        )
-        bad = observed.where(any_null(keys)).select(
-            F.lit(route.target).alias("target"),
-            *[c for c in translated.columns if c != "target"],
-            null_key_columns(keys).alias("null_columns"),
-        )
-        self.store.write(f"{route.target}_key_quarantine", bad)
-        stats = seen.get
+        if write_quarantine:
+            seen = Observation(f"translated_{route.target}_{uuid.uuid4().hex[:8]}")
+            observed = translated.observe(
+                seen,
+                F.count(F.lit(1)).alias("translated"),
+                F.count(F.when(any_null(keys), 1)).alias("null_rows"),
+            )
+            self.store.write(f"{route.target}_key_quarantine", self.null_key_rows(route, observed))
+            stats = seen.get
+        else:
+            stats = translated.agg(
+                F.count(F.lit(1)).alias("translated"),
+                F.count(F.when(any_null(keys), 1)).alias("null_rows"),
+            ).first().asDict()
         survivors = self.survivors(route, translated)
         target = self.store.read(route.target)
         merged = upsert(target, survivors, keys, update=update, guard=guard, with_action=True)
@@ -324,6 +336,8 @@ class SyncRun:
         firsts = ranked.groupBy(YEAR).agg(F.min(POSITION).alias(FIRST))
         years = sorted(r[YEAR] for r in firsts.select(YEAR).collect())
         ranked = ranked.join(F.broadcast(firsts), YEAR)
+        quarantine_body = [c for c in shaped.columns if not c.startswith(READ_KEY)]
+        self.store.write(f"{route.target}_key_quarantine", self.null_key_rows(route, ranked.select(*quarantine_body)))
         written = None
         for year in years:
             if skip is not None and skip(year):
@@ -341,7 +355,7 @@ class SyncRun:
             else:
                 rows = rows.select(*body)
             tag = f"{version_tag}-y{year}" if version_tag else f"y{year}"
-            written = self.merge_route(dataset, route, rows, version_tag=tag)
+            written = self.merge_route(dataset, route, rows, version_tag=tag, write_quarantine=False)
         return written
 
     def advance_registry(self, targets: tuple[str, ...] | None = None) -> DataFrame:
