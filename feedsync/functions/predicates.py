@@ -25,7 +25,9 @@ def _column(name: str | Column, prefix: str | None) -> Column:
 def matches(conditions: Mapping[str | Column, object] | None, prefix: str | None = None) -> Column:
     """A boolean column that is true where every condition holds.
 
-    NULL comparisons count as false, so the result is never NULL.
+    A comparison with NULL gives NULL, which a filter rejects; plain
+    comparisons are what Spark pushes down to file scans. Where the result is
+    negated or stored, wrap it in ``coalesce(..., false)``.
     """
     if conditions is None:
         return F.lit(True)
@@ -43,5 +45,5 @@ def matches(conditions: Mapping[str | Column, object] | None, prefix: str | None
             test = col.isin(values) if values else F.lit(False)
         else:
             test = col == F.lit(value)
-        out = out & F.coalesce(test, F.lit(False))
+        out = out & test
     return out

@@ -39,10 +39,6 @@ RULE_COLUMNS = (
 )
 REQUIRED_RULE_COLUMNS = ("dest_table", "dest_column", "src_base_table", "src_table", "src_column")
 
-# Lookups up to this many rows are broadcast to the join; larger ones shuffle,
-# and adaptive execution splits skewed partitions of the base side.
-BROADCAST_LOOKUP_ROWS = 2_000_000
-
 
 def _blank(value: object) -> bool:
     return value is None or (isinstance(value, str) and value.strip() == "")
@@ -186,33 +182,23 @@ def plan_rules(rules: Iterable[Rule], target: str, target_columns: Iterable[str]
     return Plan(target, kept, dropped, ordered)
 
 
-def _lookup(df: DataFrame, name: str, broadcast_rows: int, rows: int | None) -> DataFrame:
-    side = df.alias(name)
-    rows = df.count() if rows is None else rows
-    return F.broadcast(side) if rows <= broadcast_rows else side
-
-
 def join_lookups(
     tables: Mapping[str, DataFrame],
     base: str,
     joins: Iterable[Join],
-    broadcast_rows: int = BROADCAST_LOOKUP_ROWS,
-    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Left-join each lookup once to the base, each frame aliased by its name.
 
-    A lookup is broadcast only when its row count (``sizes``, else counted
-    here) is at most ``broadcast_rows``; otherwise both sides shuffle and
-    adaptive execution splits skewed base partitions. A lookup with repeated
-    keys multiplies base rows; NULL keys never match.
+    Spark broadcasts a lookup if its size in bytes allows; otherwise both
+    sides shuffle and adaptive execution splits skewed base partitions. A
+    lookup with repeated keys multiplies base rows; NULL keys never match.
     """
     tables = {k.lower(): v for k, v in tables.items()}
-    sizes = {k.lower(): v for k, v in (sizes or {}).items()}
     out = tables[base.lower()].alias(base.lower())
     for join in joins:
         if join.table not in tables:
             raise KeyError(f"lookup table {join.table} was not supplied")
-        side = _lookup(tables[join.table], join.table, broadcast_rows, sizes.get(join.table))
+        side = tables[join.table].alias(join.table)
         cond = None
         for src, on in join.pairs:
             test = F.col(f"{join.table}.{src}") == F.col(f"{join.base}.{on}")
@@ -279,9 +265,7 @@ def translate(
     target_schema: T.StructType,
     conditions: Mapping[str, object] | None = None,
     carry: Mapping[str, str] | None = None,
-    broadcast_rows: int = BROADCAST_LOOKUP_ROWS,
     fill_unprojected: bool = False,
-    sizes: Mapping[str, int] | None = None,
     keys: Iterable[str] = (),
     extra_joins: Iterable[Join] = (),
 ) -> DataFrame:
@@ -296,7 +280,7 @@ def translate(
     base = plan.rules[0].src_base_table.lower()
     joined_tables = {j.table for j in plan.joins}
     joins = list(plan.joins) + [j for j in extra_joins if j.table not in joined_tables]
-    joined = join_lookups(tables, base, joins, broadcast_rows, sizes)
+    joined = join_lookups(tables, base, joins)
     if conditions:
         joined = joined.where(matches(conditions))
     carried = [F.col(f"{base}.{src}").alias(name) for name, src in (carry or {}).items()]

@@ -84,7 +84,7 @@ def merge_actions(
     if not update:
         allowed = F.lit(False)
     elif guard:
-        allowed = matches(guard, prefix=_T)
+        allowed = F.coalesce(matches(guard, prefix=_T), F.lit(False))
     else:
         allowed = F.lit(True)
     action = (

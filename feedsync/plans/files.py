@@ -26,10 +26,8 @@ def lowercase_snapshot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benthic export row with a gap-free 0-based id in read order."""
-    raw = Inputs(spark, data_dir).read(BENTHIC.table)
-    order = list(READ_ORDER) + [c for c in raw.columns if c not in READ_ORDER]
-    numbered = number_rows(raw, order, id_col="objectid", id_type="bigint", range_prefix=len(READ_ORDER))
-    return numbered.select("objectid", *READ_ORDER)
+    places = Inputs(spark, data_dir).read(BENTHIC.table).select(*READ_ORDER)
+    return number_rows(places, READ_ORDER, id_col="objectid", id_type="bigint")
 
 
 def prune_snapshot_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +54,7 @@ def read_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
     target = spark.table("unified_taxonomy")
     methods = spark.table("method_lookup").select("collectionmethodcode", "collectionmethodname")
     return target.select("objectid", "collectionmethodcode").join(
-        F.broadcast(methods), "collectionmethodcode", "left"
+        methods, "collectionmethodcode", "left"
     ).select("objectid", "collectionmethodcode", "collectionmethodname")
 
 

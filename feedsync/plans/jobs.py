@@ -62,10 +62,13 @@ def stage_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Habitat export coerced to the four staging types, every folder kept.
 
     Rows whose text does not fit a staging column are set aside, as staging
-    does, instead of failing the job.
+    does, instead of failing the job: they are written to the quarantine
+    table of the run's store.
     """
-    raw = Inputs(spark, data_dir).read(HABITAT.table)
-    return stage_snapshot(raw, cutoff=None, number=False).rows
+    run = SyncRun(spark, data_dir)
+    staged = stage_snapshot(run.inputs.read(HABITAT.table), cutoff=None, number=False)
+    run.store.write(f"{HABITAT.table}_quarantine", staged.quarantine)
+    return staged.rows
 
 
 # -- translation ---------------------------------------------------------

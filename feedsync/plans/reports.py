@@ -120,7 +120,7 @@ def unrouted_benthic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged benthic rows that reach neither benthic target, with why."""
     run = SyncRun(spark, data_dir, persist_staging=False)
     staged = run.stage(BENTHIC)
-    methods = F.broadcast(run.store.read("method_lookup").select("collectionmethodcode", "collectionmethodname"))
+    methods = run.store.read("method_lookup").select("collectionmethodcode", "collectionmethodname")
     joined = staged.select("objectid", "collectionmethodcode").join(methods, "collectionmethodcode", "left")
     routed = list(TAXONOMY_METHODS) + list(ALGAE_METHODS)
     reason = (

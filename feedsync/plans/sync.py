@@ -88,7 +88,6 @@ class SyncRun:
         self.report_rows: list[tuple] = []
         self._staged: dict[str, DataFrame] = {}
         self._rules = None
-        self._lookup_rows: dict[str, int] = {}
         self.failures: list[tuple[str, str]] = []
 
     # -- bookkeeping -----------------------------------------------------
@@ -107,11 +106,16 @@ class SyncRun:
             self._rules = crosswalk.load_rules(self.store.read(RULES_TABLE))
         return self._rules
 
-    def lookup_rows(self, name: str) -> int:
-        """Row count of a lookup, counted once per run to size its join."""
-        if name not in self._lookup_rows:
-            self._lookup_rows[name] = self.store.read(name).count()
-        return self._lookup_rows[name]
+    def quarantined(self, name: str) -> DataFrame:
+        """All rows set aside in table ``name``, those of every stream batch included."""
+        parts = [t for t in self.store.names() if t == name or t.startswith(f"{name}_b")]
+        frames = [self.store.read(t) for t in sorted(parts)]
+        if not frames:
+            raise KeyError(f"nothing was set aside in {name}")
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame, allowMissingColumns=True)
+        return out
 
     # -- staging -----------------------------------------------------------
 
@@ -173,7 +177,6 @@ class SyncRun:
             conditions=route.conditions,
             carry={STAGED_ID: "objectid"},
             fill_unprojected=fill_unprojected,
-            sizes={name: self.lookup_rows(name) for name in dataset.lookups},
             keys=TARGETS[route.target].keys,
             extra_joins=route.joins,
         )
@@ -272,11 +275,13 @@ class SyncRun:
         except StopRequested:
             raise
         except Exception as exc:
-            measures = ("translated", "duplicate_rows", "quarantined_key") + ACTIONS + ("rows_after",)
-            for m in measures:
-                self._record(dataset.name, route.target, m, None, "failed")
-            self.failures.append((route.target, repr(exc)))
-            return RouteResult(route.target, None, "failed")
+            return self._failed_route(dataset, route, exc)
+
+    def _failed_route(self, dataset: Dataset, route: Route, cause: Exception) -> RouteResult:
+        for m in ("translated", "duplicate_rows", "quarantined_key") + ACTIONS + ("rows_after",):
+            self._record(dataset.name, route.target, m, None, "failed")
+        self.failures.append((route.target, repr(cause)))
+        return RouteResult(route.target, None, "failed")
 
     def sync_dataset(
         self,
@@ -285,10 +290,21 @@ class SyncRun:
         update: bool = True,
         guard: dict | None = FEED_GUARD,
     ) -> list[RouteResult]:
-        """Stage once and sync every route (or the named ones)."""
+        """Stage once and sync every route (or the named ones).
+
+        If staging fails, its steps and those of the routes are reported as
+        failed and no target changes.
+        """
         self.failures = []
-        staged = self.stage(dataset)
         routes = [r for r in dataset.routes if targets is None or r.target in targets]
+        try:
+            staged = self.stage(dataset)
+        except StopRequested:
+            raise
+        except Exception as exc:
+            for m in ("read", "staged", "quarantined_text"):
+                self._record(dataset.name, None, m, None, "failed")
+            return [self._failed_route(dataset, r, exc) for r in routes]
         return [self.sync_route(dataset, r, staged, update, guard) for r in routes]
 
     def sync_by_year(
@@ -326,18 +342,18 @@ class SyncRun:
             target.schema,
             conditions=route.conditions,
             carry=carry,
-            sizes={name: self.lookup_rows(name) for name in dataset.lookups},
             keys=TARGETS[route.target].keys,
             extra_joins=route.joins,
         ).withColumn(YEAR, folder_year(F.col(YEAR)))
         first = [c for c in shaped.columns if c == STAGED_ID or c.startswith(READ_KEY)]
         order = [YEAR] + first + [c for c in shaped.columns if c != YEAR and c not in first]
-        ranked = number_rows(shaped, order, id_col=POSITION, id_type="bigint", range_prefix=2)
+        ranked = number_rows(shaped, order, id_col=POSITION, id_type="bigint", range_prefix=1 + len(first))
         firsts = ranked.groupBy(YEAR).agg(F.min(POSITION).alias(FIRST))
         years = sorted(r[YEAR] for r in firsts.select(YEAR).collect())
         ranked = ranked.join(F.broadcast(firsts), YEAR)
         quarantine_body = [c for c in shaped.columns if not c.startswith(READ_KEY)]
-        self.store.write(f"{route.target}_key_quarantine", self.null_key_rows(route, ranked.select(*quarantine_body)))
+        part = f"_{version_tag}" if version_tag else ""
+        self.store.write(f"{route.target}_key_quarantine{part}", self.null_key_rows(route, ranked.select(*quarantine_body)))
         written = None
         for year in years:
             if skip is not None and skip(year):

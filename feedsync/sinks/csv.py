@@ -10,13 +10,12 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsync.session import ship_package
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 WRITE_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -28,8 +27,6 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "timestampFormat": TIMESTAMP_FORMAT,
 }
 
 READ_OPTIONS = {
@@ -43,17 +40,34 @@ READ_OPTIONS = {
     "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "true",
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "timestampFormat": TIMESTAMP_FORMAT,
+    "lineSep": "\n",
 }
 
 # Rows per output file; keeps each file, and so each read-back task, bounded.
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
+def _plain(field: T.StructField) -> Column:
+    """The field as a bulk loader reads it."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.DecimalType):
+        digits = field.dataType.precision - field.dataType.scale
+        whole = "9" * max(digits - 1, 0) + "0"
+        places = "." + "0" * field.dataType.scale if field.dataType.scale else ""
+        return F.trim(F.to_char(column, F.lit(f"MI{whole}{places}")))
+    if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+        return column.cast("string")
+    return column
+
+
 def write_csv(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Write ``df`` as headerless CSV files into a new folder ``path``."""
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).option(
+    """Write ``df`` as headerless CSV files into a new folder ``path``.
+
+    Decimals have all their places and no exponent, and timestamps keep
+    fractions of a second.
+    """
+    written = df.select(*[_plain(f).alias(f.name) for f in df.schema])
+    written.write.mode("errorifexists").options(**WRITE_OPTIONS).option(
         "maxRecordsPerFile", str(max_records_per_file)
     ).csv(path)
 

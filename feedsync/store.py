@@ -114,5 +114,9 @@ class TableStore:
         out.createOrReplaceTempView(name)
         return out
 
+    def names(self) -> list[str]:
+        """Tables written to this store."""
+        return list_names(self.spark, self.root)
+
     def versions(self, name: str) -> list[str]:
         return list_names(self.spark, f"{self.root}/{name}/current")

@@ -207,11 +207,14 @@ def sync_batch(
     first. Rows are typed as in staging and ordered by read order within a
     year. Each year's new target version is named after the batch and year,
     and switching to it is the commit, so a replayed batch skips the years
-    it already merged."""
+    it already merged. Rows that cannot be staged or merged are set aside per
+    batch; ``SyncRun.quarantined`` reads them together."""
     if batch.isEmpty():
         return
-    staged = stage_snapshot(batch, cutoff=cutoff, number=False).rows
     tag = f"b{batch_id:09d}"
+    typed = stage_snapshot(batch, cutoff=cutoff, number=False)
+    run.store.write(f"{dataset.table}_quarantine_{tag}", typed.quarantine)
+    staged = typed.rows
     merged = {v.rsplit("-", 1)[-1] for v in run.store.versions(route.target) if f"-{tag}-" in v}
     run.sync_by_year(dataset, route, staged, version_tag=tag, skip=lambda year: f"y{year}" in merged)
 

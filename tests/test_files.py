@@ -69,3 +69,17 @@ def test_folder_year(spark):
     bad = spark.createDataFrame([("nodigits",)], "f string")
     with pytest.raises(Exception):
         bad.select(folder_year(F.col("f"))).collect()
+
+
+def test_csv_keeps_small_decimals_line_breaks_and_fractions(spark):
+    # Made-up values that a careless dialect changes.
+    df = spark.sql(
+        """select int(1) objectid, decimal(0) * 1.00000000BD a, 'x\\ry' b, timestamp_ntz'2020-01-02 03:04:05.25' c
+           union all select 2, 0.00000012BD, 'z', timestamp_ntz'2020-01-02 03:04:05'
+           union all select 3, -12.5BD, 'z', null"""
+    ).selectExpr("objectid", "cast(a as decimal(38,8)) a", "b", "c")
+    folder = fresh_run_folder(spark, "csv-exact")
+    write_csv(df, folder)
+    records = {r["objectid"]: r["record"].split(",")[1] for r in read_records(spark, folder).collect()}
+    assert records == {1: "0.00000000", 2: "0.00000012", 3: "-12.50000000"}
+    assert sorted(map(tuple, read_csv(spark, folder, df.schema).collect())) == sorted(map(tuple, df.collect()))
