@@ -1,6 +1,7 @@
 """Run one job over a delivery folder from the command line.
 
     python -m feedsync sync_all_datasets /data/delivery --out /data/reports/run
+    python -m feedsync sync_all_datasets /data/delivery --store /data/unified
     python -m feedsync sync_diff_preview /data/delivery --show 20
 
 Jobs are the functions of ``feedsync.plans`` that take (spark, data_dir).
@@ -12,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from feedsync.plans import estimates, files, jobs, reports, rerun, steps
+from feedsync.plans import estimates, files, jobs, reports, rerun, stations, steps
 from feedsync.session import build_session
 
-MODULES = (jobs, steps, reports, files, estimates, rerun)
+MODULES = (jobs, steps, reports, files, estimates, rerun, stations)
 
 
 def available() -> dict[str, object]:
@@ -37,9 +38,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many rows of the result")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--work-dir", help="shared folder for written tables, when the cluster names none")
+    parser.add_argument("--store", help="lasting folder of tables the job continues from, for jobs that take one")
     args = parser.parse_args(argv)
+    job = jobs_by_name[args.job]
+    options = {}
+    if args.store:
+        if "store_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --store")
+        options["store_dir"] = args.store
     spark = build_session(args.master, checkpoint_dir=args.work_dir)
-    result = jobs_by_name[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,14 @@ def folder_year(folder: Column | str) -> Column:
     ).otherwise(digits.cast("int"))
 
 
+def year_in(name: str) -> int:
+    """The year of one folder name, as ``folder_year`` reads it."""
+    digits = re.sub("[^0-9]", "", name)
+    if not digits:
+        raise ValueError(f"export folder name has no year: {name}")
+    return int(digits)
+
+
 def path_part(path: Column, from_end: int) -> Column:
     """The ``from_end``-th segment of a path (1 is the file name), decoded.
 

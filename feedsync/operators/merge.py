@@ -96,8 +96,12 @@ def merge_actions(
     return joined.withColumn("__action", action)
 
 
-def merged_columns(target_schema: T.StructType, source_columns: Sequence[str], keys: Sequence[str]) -> list[Column]:
-    """Target columns after the merge, from a frame made by ``merge_actions``."""
+def merged_columns(
+    target_schema: T.StructType, source_columns: Sequence[str], keys: Sequence[str], keep: Sequence[str] = ()
+) -> list[Column]:
+    """Target columns after the merge, from a frame made by ``merge_actions``.
+
+    Columns in ``keep`` are set on insert and never updated."""
     supplied = {c.lower() for c in source_columns}
     act = F.col("__action")
     takes_source = act.isin("inserted", "updated")
@@ -106,6 +110,8 @@ def merged_columns(target_schema: T.StructType, source_columns: Sequence[str], k
         tcol = F.col(f"{_T}.`{f.name}`")
         if f.name.lower() in {k.lower() for k in keys}:
             value = F.coalesce(tcol, F.col(f"{_S}.`{f.name}`"))
+        elif f.name.lower() in {k.lower() for k in keep} & supplied:
+            value = F.when(act == "inserted", F.col(f"{_S}.`{f.name}`")).otherwise(tcol)
         elif f.name.lower() in supplied:
             value = F.when(takes_source, F.col(f"{_S}.`{f.name}`")).otherwise(tcol)
         else:
@@ -121,16 +127,19 @@ def upsert(
     update: bool = True,
     guard: Mapping[str, object] | None = None,
     with_action: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The whole target after merging ``source`` (one row per key).
 
     ``update=False`` inserts missing keys only. ``guard`` limits updates to
-    target rows that pass it, such as ``{"record_origin": "FEED"}``. The
-    source must hold one row per key with no NULL key column.
+    target rows that pass it, such as ``{"record_origin": "FEED"}``. Existing
+    rows hold on to their values in the ``keep`` columns, such as an id that
+    other tables link to. The source must hold one row per key with no NULL
+    key column.
     """
     src = conform(source, target.schema)
     actions = merge_actions(target, src, keys, update=update, guard=guard)
-    cols = merged_columns(target.schema, src.columns, keys)
+    cols = merged_columns(target.schema, src.columns, keys, keep)
     if with_action:
         cols.append(F.col("__action").alias("action"))
     return actions.select(*cols)

@@ -27,6 +27,7 @@ from feedsync.plans.config import (
     Route,
 )
 from feedsync.plans.sync import STAGED_ID, SyncRun
+from feedsync.store import TableStore
 
 TRANSLATED_VIEWS = {
     "unified_taxonomy": "vw_transl_taxonomy",
@@ -134,9 +135,10 @@ def _sync_one(
     target: str,
     update: bool = True,
     guard: dict | None = FEED_GUARD,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     run = SyncRun(spark, data_dir)
-    result = run.sync_dataset(dataset, targets=(target,), update=update, guard=guard)[0]
+    result = run.sync_dataset(dataset, targets=(target,), update=update, guard=guard, keep=keep)[0]
     run.write_report()
     if result.rows is None:
         raise RuntimeError(f"sync into {target} failed: {run.failures}")
@@ -148,6 +150,12 @@ def sync_benthic_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sync_one(spark, data_dir, BENTHIC, "unified_taxonomy")
 
 
+def sync_keep_object_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benthic export synced into unified_taxonomy while rows already there
+    keep their objectid, so links to them survive."""
+    return _sync_one(spark, data_dir, BENTHIC, "unified_taxonomy", keep=("objectid",))
+
+
 def sync_benthic_algae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benthic export synced into unified_algae; the whole target after."""
     return _sync_one(spark, data_dir, BENTHIC, "unified_algae")
@@ -187,10 +195,13 @@ def sync_benthic_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def sync_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_all_datasets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """All three exports into all four targets in one run; returns the
-    persisted run report. Every target is published as a view by name."""
-    return SyncRun(spark, data_dir).sync_all()
+    persisted run report. Every target is published as a view by name.
+
+    With ``store_dir`` the run continues from the tables kept there."""
+    store = TableStore(spark, store_dir, Inputs(spark, data_dir).seeds()) if store_dir else None
+    return SyncRun(spark, data_dir, store).sync_all()
 
 
 def sync_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.functions.casts import STAGING_TEXT_LIMIT
+from feedsync.functions.predicates import matches
 from feedsync.functions.text import normal_name, station_key
 from feedsync.operators.keys import any_null, key_stats, null_key_columns
 from feedsync.operators.merge import ACTIONS, conform, merge_actions
@@ -22,7 +23,9 @@ from feedsync.operators.profile import (
     null_profile,
     union_tagged,
 )
-from feedsync.operators.staging import stage_snapshot
+from feedsync.operators.samples import sample_metrics
+from feedsync.operators.staging import stage_snapshot, stage_types
+from feedsync.operators.versions import compare_versions
 from feedsync.plans.config import (
     ALGAE_METHODS,
     ALGAE_ROUTE,
@@ -395,3 +398,40 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.where(F.col("rows") > 0)
+
+
+def target_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one taxonomy sync added, changed and left alone, read afterwards
+    from the two committed versions of the target."""
+    run = SyncRun(spark, data_dir)
+    run.store.write(TAXONOMY.name, run.store.read(TAXONOMY.name))
+    result = run.sync_dataset(BENTHIC, targets=(TAXONOMY.name,))[0]
+    if result.rows is None:
+        raise RuntimeError(f"taxonomy sync failed: {run.failures}")
+    old, new = (run.store.read_version(TAXONOMY.name, v) for v in run.store.versions(TAXONOMY.name)[-2:])
+    return compare_versions(old, new, TAXONOMY.keys)
+
+
+def withdrawn_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target rows the feed owns whose key the full export no longer carries.
+
+    Folders of every year and rows with over-long text count as carried. Only
+    key columns are read and joined.
+    """
+    run = SyncRun(spark, data_dir)
+    out = None
+    for dataset, route in ROUTES:
+        whole = stage_types(run.export(dataset)).withColumn("objectid", F.lit(None).cast("int"))
+        keys = list(TARGETS[route.target].keys)
+        carried = run.translated(dataset, route, staged=whole, number=False).select(*keys)
+        owned = run.store.read(route.target).where(matches(FEED_GUARD))
+        rows = owned.join(carried, keys, "left_anti").select(
+            F.lit(route.target).alias("target"), "objectid", "stationcode", "sampledate", "last_edited_date"
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def taxonomy_sample_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invertebrate sample: count, richness, dominance and diversity."""
+    return sample_metrics(Inputs(spark, data_dir).read(TAXONOMY.name))

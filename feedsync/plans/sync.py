@@ -14,7 +14,7 @@ quarantines and the merge all see the same ids.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,6 +67,11 @@ class SyncRun:
     ``persist_staging`` false the staged rows are used where they were
     numbered (already written once) and no staging table is replaced, for
     jobs that only inspect or translate them.
+
+    A store in a lasting folder lets a later run continue from this one: its
+    written targets and registry win over the delivery's. ``exports`` gives
+    the raw exports by table name where they do not lie in ``data_dir`` as one
+    table each, such as a folder tree or zip archives.
     """
 
     def __init__(
@@ -77,10 +82,12 @@ class SyncRun:
         cutoff: int | None = DEFAULT_CUTOFF_YEAR,
         on_step: Callable[[str, str], None] | None = None,
         persist_staging: bool = True,
+        exports: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.persist_staging = persist_staging
         self.inputs = Inputs(spark, data_dir)
+        self.exports = dict(exports or {})
         self.store = store or TableStore(spark, fresh_run_folder(spark, "sync"), self.inputs.seeds())
         if on_step is not None:
             self.store.on_step = on_step
@@ -119,11 +126,15 @@ class SyncRun:
 
     # -- staging -----------------------------------------------------------
 
+    def export(self, dataset: Dataset) -> DataFrame:
+        """The raw export of a dataset."""
+        return self.exports[dataset.table] if dataset.table in self.exports else self.inputs.read(dataset.table)
+
     def stage(self, dataset: Dataset, record: bool = True) -> DataFrame:
         """Stage an export once per run and replace its staging table."""
         if dataset.name in self._staged:
             return self._staged[dataset.name]
-        raw = self.inputs.read(dataset.table)
+        raw = self.export(dataset)
         staged: Staged = stage_snapshot(raw, cutoff=self.cutoff)
         if not self.persist_staging:
             self._staged[dataset.name] = staged.rows
@@ -162,7 +173,7 @@ class SyncRun:
             if number:
                 staged = self.stage(dataset)
             else:
-                raw = self.inputs.read(dataset.table)
+                raw = self.export(dataset)
                 typed = stage_snapshot(raw, cutoff=self.cutoff, number=False).rows
                 staged = typed.withColumn("objectid", F.lit(None).cast("int"))
         target = self.store.read(route.target)
@@ -216,12 +227,14 @@ class SyncRun:
         guard: dict | None = FEED_GUARD,
         version_tag: str | None = None,
         write_quarantine: bool = True,
+        keep: tuple[str, ...] = (),
     ) -> DataFrame:
         """Quarantine NULL keys, dedupe, upsert; returns the new target.
 
         By default existing keys are updated only where the target row is
         owned by the feed; ``guard=None`` updates every existing key and
-        ``update=False`` inserts missing keys only. Callers that quarantine
+        ``update=False`` inserts missing keys only, and updates leave the
+        ``keep`` columns as they are. Callers that quarantine
         NULL keys themselves pass ``write_quarantine=False``.
         """
         keys = list(TARGETS[route.target].keys)
@@ -241,7 +254,7 @@ class SyncRun:
             ).first().asDict()
         survivors = self.survivors(route, translated)
         target = self.store.read(route.target)
-        merged = upsert(target, survivors, keys, update=update, guard=guard, with_action=True)
+        merged = upsert(target, survivors, keys, update=update, guard=guard, with_action=True, keep=keep)
         obs = Observation(f"merge_{route.target}_{uuid.uuid4().hex[:8]}")
         merged = merged.observe(
             obs, *[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in ACTIONS]
@@ -266,11 +279,12 @@ class SyncRun:
         update: bool = True,
         guard: dict | None = FEED_GUARD,
         version_tag: str | None = None,
+        keep: tuple[str, ...] = (),
     ) -> RouteResult:
         """Translate and merge one route; a failure leaves its target as it was."""
         try:
             tr = self.translated(dataset, route, staged)
-            merged = self.merge_route(dataset, route, tr, update, guard, version_tag)
+            merged = self.merge_route(dataset, route, tr, update, guard, version_tag, keep=keep)
             return RouteResult(route.target, merged, "ok")
         except StopRequested:
             raise
@@ -289,6 +303,7 @@ class SyncRun:
         targets: tuple[str, ...] | None = None,
         update: bool = True,
         guard: dict | None = FEED_GUARD,
+        keep: tuple[str, ...] = (),
     ) -> list[RouteResult]:
         """Stage once and sync every route (or the named ones).
 
@@ -305,7 +320,7 @@ class SyncRun:
             for m in ("read", "staged", "quarantined_text"):
                 self._record(dataset.name, None, m, None, "failed")
             return [self._failed_route(dataset, r, exc) for r in routes]
-        return [self.sync_route(dataset, r, staged, update, guard) for r in routes]
+        return [self.sync_route(dataset, r, staged, update, guard, keep=keep) for r in routes]
 
     def sync_by_year(
         self,

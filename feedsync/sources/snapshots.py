@@ -14,41 +14,89 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedsync.functions.folders import path_part
+from feedsync.functions.folders import path_part, year_in
 from feedsync.session import ship_package
+from feedsync.store import list_folders, list_names
 
 FOLDER_COLUMN = "SnapshotFolder"
 FILE_COLUMN = "FileName"
 
 
-def read_snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
-    """All Parquet files under ``root`` as one table with folder and file
-    names restored from each file's path.
+def read_snapshot_tree(spark: SparkSession, root: str, cutoff: int | None = None) -> DataFrame:
+    """All Parquet files at ``<root>/<folder>/<file>`` as one table with
+    folder and file names restored from each file's path.
 
-    Marker files such as ``_SUCCESS`` are skipped; columns missing from some
-    files are NULL there. The scan is split by Spark like any Parquet read.
+    Files may disagree: a column missing from some is NULL there, and types
+    widen as in ``union_by_name``. Folders before the year ``cutoff`` are not
+    opened. Marker files such as ``_SUCCESS`` are skipped. Files that agree are
+    read by one scan, which Spark splits like any Parquet read.
     """
-    body = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .option("mergeSchema", "true")
-        .parquet(root)
-    )
+    folders = [f for f in list_folders(spark, root) if cutoff is None or year_in(f) >= cutoff]
+    paths = [f"{root}/{f}" for f in folders if _member_files(spark, f"{root}/{f}")]
+    if not paths:
+        raise ValueError(f"no Parquet files found in folders at {root}")
     path = F.col("_metadata.file_path")
-    return body.select(
-        path_part(path, 2).alias(FOLDER_COLUMN),
-        path_part(path, 1).alias(FILE_COLUMN),
-        *[F.col(f"`{c}`") for c in body.columns],
-    )
+    frames = {}
+    for schema, group in _agreeing_paths(spark, paths):
+        body = _tree_reader(spark).schema(schema).parquet(*group)
+        frames[group[0]] = body.select(
+            path_part(path, 2).alias(FOLDER_COLUMN),
+            path_part(path, 1).alias(FILE_COLUMN),
+            *[F.col(f"`{c}`") for c in body.columns],
+        )
+    return union_by_name(frames, tag=None)
+
+
+def _member_files(spark: SparkSession, folder: str) -> list[str]:
+    return [f for f in list_names(spark, folder) if f.endswith(".parquet") and not f.startswith(("_", "."))]
+
+
+def _tree_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("pathGlobFilter", "*.parquet")
+
+
+def _merged_schema(spark: SparkSession, paths: list[str]) -> T.StructType | None:
+    """The files' common schema, or None where a column's types differ."""
+    try:
+        return _tree_reader(spark).option("mergeSchema", "true").parquet(*paths).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            return None
+        raise
 
 
-def _members(content: bytes) -> Iterator[tuple[str, str, bytes]]:
-    """(folder, file, bytes) of each Parquet member of a zip archive."""
+def _agreeing_paths(spark: SparkSession, folders: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Paths grouped by schema, widest schema first.
+
+    Spark reads the footers of all files in one job. Only if they disagree is
+    each folder looked at alone, and only in a folder that disagrees within
+    itself each file.
+    """
+    schema = _merged_schema(spark, folders)
+    if schema is not None:
+        return [(schema, folders)]
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for folder in folders:
+        schema = _merged_schema(spark, [folder])
+        if schema is not None:
+            found = [(schema, folder)]
+        else:
+            files = [f"{folder}/{f}" for f in _member_files(spark, folder)]
+            found = [(_merged_schema(spark, [f]), f) for f in files]
+        for schema, path in found:
+            groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    return sorted(groups.values(), key=lambda group: -len(group[0]))
+
+
+def _members(content: bytes, cutoff: int | None) -> Iterator[tuple[str, str, bytes]]:
+    """(folder, file, bytes) of each Parquet member of a zip archive whose
+    folder is not before the year ``cutoff``."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for info in archive.infolist():
             if info.is_dir():
@@ -57,7 +105,8 @@ def _members(content: bytes) -> Iterator[tuple[str, str, bytes]]:
             name = parts[-1]
             if len(parts) < 2 or name.startswith(("_", ".")) or not name.endswith(".parquet"):
                 continue
-            yield parts[-2], name, archive.read(info)
+            if cutoff is None or year_in(parts[-2]) >= cutoff:
+                yield parts[-2], name, archive.read(info)
 
 
 def _arrow_schema_of(content: bytes) -> pa.Schema:
@@ -75,7 +124,7 @@ def _normalise(schema: pa.Schema) -> pa.Schema:
     return pa.schema(fields)
 
 
-def member_schemas(archives: DataFrame) -> DataFrame:
+def member_schemas(archives: DataFrame, cutoff: int | None = None) -> DataFrame:
     """Distinct member schemas (serialised) across all archives, computed on
     the executors from the Parquet footers."""
 
@@ -83,30 +132,28 @@ def member_schemas(archives: DataFrame) -> DataFrame:
         for batch in batches:
             out = set()
             for content in batch.column("content").to_pylist():
-                for _, _, data in _members(content):
+                for _, _, data in _members(content, cutoff):
                     out.add(_normalise(_arrow_schema_of(data)).serialize().to_pybytes())
             yield pa.RecordBatch.from_pydict({"schema": list(out)}, pa.schema([("schema", pa.binary())]))
 
     return archives.select("content").mapInArrow(schemas, "schema binary").distinct()
 
 
-def read_zipped_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def read_zipped_snapshot(spark: SparkSession, path: str, cutoff: int | None = None) -> DataFrame:
     """Every row of every Parquet member of the zip archives at ``path``.
 
     Archives are read with the ``binaryFile`` source, one row per archive,
     and expanded on the executors with Arrow. Members' schemas are unified
-    first (a missing column is NULL, numbers widen), so the expansion
-    produces one fixed schema.
+    first (a missing column is NULL, types widen), so the expansion produces
+    one fixed schema. Members in folders before the year ``cutoff`` stay packed.
     """
     ship_package(spark)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    serialised = [r["schema"] for r in member_schemas(archives).collect()]
+    serialised = [r["schema"] for r in member_schemas(archives, cutoff).collect()]
     if not serialised:
         raise ValueError(f"no Parquet members found in archives at {path}")
     parsed = [pa.ipc.read_schema(pa.py_buffer(s)) for s in serialised]
-    unified = pa.unify_schemas(parsed, promote_options="permissive")
-    order = _first_seen_order(parsed)
-    unified = pa.schema([unified.field(n) for n in order])
+    unified = pa.schema([pa.field(n, _widened(parsed, n)) for n in _first_seen_order(parsed)])
     out_schema = pa.schema(
         [pa.field(FOLDER_COLUMN, pa.string()), pa.field(FILE_COLUMN, pa.string())] + list(unified)
     )
@@ -115,7 +162,7 @@ def read_zipped_snapshot(spark: SparkSession, path: str) -> DataFrame:
     def expand(batches):
         for batch in batches:
             for content in batch.column("content").to_pylist():
-                for folder, name, data in _members(content):
+                for folder, name, data in _members(content, cutoff):
                     table = pq.read_table(io.BytesIO(data))
                     cols = []
                     for field in unified:
@@ -133,6 +180,18 @@ def read_zipped_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return archives.select("content").mapInArrow(expand, spark_schema)
 
 
+def _widened(schemas: list[pa.Schema], name: str) -> pa.DataType:
+    """One type for a column: text where members disagree beyond numbers."""
+    seen = {s.field(name).type for s in schemas if name in s.names}
+    if len(seen) == 1:
+        return seen.pop()
+    if all(pa.types.is_integer(t) for t in seen):
+        return pa.int64()
+    if all(pa.types.is_integer(t) or pa.types.is_floating(t) for t in seen):
+        return pa.float64()
+    return pa.string()
+
+
 def _first_seen_order(schemas: list[pa.Schema]) -> list[str]:
     names: list[str] = []
     for schema in sorted(schemas, key=lambda s: -len(s)):

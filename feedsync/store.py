@@ -42,6 +42,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``, hidden ones left out."""
+    fs, jpath = _hadoop_path(spark, folder)
+    found = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(name for name in found if not name.startswith(("_", ".")))
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _hadoop_path(spark, path)
     fs.mkdirs(jpath)
@@ -98,6 +105,12 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path_of(name))
 
+    def read_version(self, name: str, version: str) -> DataFrame:
+        """One committed version of ``name``, as listed by ``versions``."""
+        if version not in self.versions(name):
+            raise KeyError(f"table {name!r} has no version {version!r}")
+        return self.spark.read.parquet(self.data_path(name, version))
+
     def write(self, name: str, df: DataFrame, version: str | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and switch readers to it.
 
