@@ -128,7 +128,7 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
         "group", F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("="), "fingerprint"))
     )
     first = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "document")).alias("first"))
-    others = groups.join(first, "group").where("document != first.document")
+    others = groups.join(first.select("first.document"), "document", "left_anti")
     kept = without(docs, others)
     repeated = saved(groups.groupBy("document").count().where("count > 1").select("document"), "repeated")
     again = kept.withColumn("__document", document_key()).join(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 
-def slices(texts: Iterable[str | None], size: int = 1 << 20, overlap: int = 0) -> Iterator[tuple[list[int], list[str]]]:
+def slices(texts: Iterable[str | None], size: int = 1 << 18, overlap: int = 0) -> Iterator[tuple[list[int], list[str]]]:
     """Deal texts into groups of about ``size`` characters.
 
     Yields (rows, pieces): each piece belongs to the text at that row. A text

@@ -40,7 +40,7 @@ def parts(text: bytes, size: int, overlap: int) -> Iterator[bytes]:
         yield last
 
 
-def words(texts: Iterable[bytes | None], overlap: int = 0, size: int = 1 << 20) -> Iterator[Words]:
+def words(texts: Iterable[bytes | None], overlap: int = 0, size: int = 1 << 18) -> Iterator[Words]:
     """Words (runs of anything but ASCII white space) of texts, about ``size`` bytes at a time.
 
     A text longer than that comes in parts that share ``overlap`` words.
