@@ -57,7 +57,7 @@ def find_phrases(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFra
     it. Only the lists of the rarest words are read for all phrases; the
     longer lists are joined to the few places that remain.
     """
-    frequency = index.groupBy("term").agg(F.count("*").alias("n"))
+    frequency = broadcast_if_small(saved(index.groupBy("term").agg(F.count("*").alias("n")), "frequency"))
     slots = wanted.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     by_rarity = Window.partitionBy("phrase").orderBy("n", "offset")
     ranked = saved(slots.join(frequency, "term").withColumn("rank", F.row_number().over(by_rarity) - 1), "phrase-terms")
