@@ -1,12 +1,10 @@
 """Surrogate ids: gap-free numbering and the id high-water mark.
 
 A global ``row_number()`` runs in one task, and ``monotonically_increasing_id``
-leaves gaps. ``number_rows`` instead range-partitions the rows by the order,
-sorts each partition, takes each row's position within its partition, and
-writes that frame once to the shared work folder, so the sampled range
-boundaries and positions stay fixed even if an executor is lost. Each partition then adds the row count of
-all partitions before it. The per-partition counts are one row per partition,
-a size bounded by the partition count, so they are broadcast.
+leaves gaps. ``number_rows`` instead cuts the order into blocks of neighbouring
+rows, counts the rows of each block, and adds the count of all earlier blocks
+to each row's position within its own. Nothing is sampled, so ids are the same
+however the input is split and however often a task runs again.
 """
 
 from __future__ import annotations
@@ -15,10 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedsync.session import fresh_run_folder, work_root
+from feedsync.session import fresh_run_folder
 
-_PID = "__pid"
+BLOCK_BITS = 17  # a block spans 2**17 values of its last number, such as rows of one file
+
+_BLOCK = "__block"
 _POS = "__pos"
 _OFF = "__off"
 
@@ -29,8 +30,7 @@ def number_rows(
     id_col: str = "objectid",
     start: int | Column = 0,
     id_type: str = "bigint",
-    partitions: int | None = None,
-    range_prefix: int | None = None,
+    block_columns: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + 0-based position of the row in ``order``.
 
@@ -39,39 +39,27 @@ def number_rows(
     order should be total up to exact copies. An existing ``id_col`` is
     replaced; the new column comes first.
 
-    With ``range_prefix`` only the first columns of the order pick the range
-    partition (rows equal on them stay together) and the full order sorts
-    within partitions: the same total order with a cheaper sample.
+    The first ``block_columns`` columns of the order (all by default) tell the
+    blocks apart; the last of them, if it is an integer, is cut into ranges.
+    They should narrow rows down to a few, since each block is sorted in one
+    task. The result is computed twice over: once for the blocks' counts, which
+    read these columns only. Write it before reading it several times.
     """
-    work_root(df.sparkSession)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    split_cols = order_cols[:range_prefix] if range_prefix else order_cols
     body = df.drop(id_col) if id_col in df.columns else df
-    # The range count follows spark.sql.shuffle.partitions, which a cluster
-    # sizes to its data; a fixed count also keeps the sampled boundaries
-    # independent of runtime statistics.
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (
-        body.repartitionByRange(n, *split_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
-        )
-    )
-    ranked = materialise(ranked, "ids")
-    offsets = ranked.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n")).select(
-        _PID,
-        F.coalesce(
-            F.sum("__n").over(
-                Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias(_OFF),
+    leading = order_cols[:block_columns]
+    if isinstance(body.select(leading[-1]).schema[0].dataType, T.IntegralType):
+        leading[-1] = F.shiftright(leading[-1].cast("long"), BLOCK_BITS)
+    placed = body.withColumn(_BLOCK, F.struct(*[c.alias(f"c{k}") for k, c in enumerate(leading)]))
+    earlier = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(_BLOCK)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select(_BLOCK, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(_OFF))
     )
+    position = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(*order_cols)) - 1
     base = start if isinstance(start, Column) else F.lit(start)
-    numbered = ranked.join(F.broadcast(offsets), _PID).withColumn(
+    numbered = placed.withColumn(_POS, position).join(offsets, _BLOCK).withColumn(
         id_col, (base.cast("long") + F.col(_OFF) + F.col(_POS)).cast(id_type)
     )
     return numbered.select(id_col, *[f"`{c}`" for c in body.columns])

@@ -20,7 +20,7 @@ from feedsync.functions.casts import (
     staging_value,
 )
 from feedsync.functions.folders import folder_year
-from feedsync.operators.ids import number_rows
+from feedsync.operators.ids import materialise, number_rows
 
 # Columns that give an export's read order: folder, member file, row in file.
 READ_ORDER = ("SnapshotFolder", "FileName", "FileRow")
@@ -98,9 +98,8 @@ def stage_snapshot(
         # changed values) are ordered by their values, so ids are repeatable.
         first = [c.lower() for c in READ_ORDER]
         order = first + [c for c in typed.columns if c not in first]
-        typed = number_rows(
-            typed, order, id_col="objectid", start=id_start, id_type="int", range_prefix=len(first)
-        )
+        numbered = number_rows(typed, order, start=id_start, id_type="int", block_columns=len(first))
+        typed = materialise(numbered, "numbered")
     flag = over_limit(text_columns(typed), text_limit)
     rows = typed.where(~flag)
     quarantine = typed.where(flag).withColumn("reason", F.lit(f"text over {text_limit} characters"))

@@ -7,8 +7,8 @@ per key; guarded upsert into the target, written as a new version and then
 switched. The id registry advances once, after the loads.
 
 Every step that is read more than once is materialised once: the staging
-table is written, and numbering checkpoints the translated rows, so counts,
-quarantines and the merge all see the same ids.
+table and the numbered translation are written, so counts, quarantines and
+the merge read them instead of computing them again.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.operators import crosswalk
-from feedsync.operators.ids import id_base, number_rows
+from feedsync.operators.ids import id_base, materialise, number_rows
 from feedsync.functions.folders import folder_year
 from feedsync.operators.keys import any_null, dedupe, null_key_columns
 from feedsync.operators.merge import ACTIONS, upsert
@@ -197,7 +197,7 @@ class SyncRun:
         if base is None:
             return out
         order = [STAGED_ID] + [c for c in out.columns if c != STAGED_ID]
-        return number_rows(out, order, id_col="objectid", start=base + 1, id_type="bigint", range_prefix=1)
+        return materialise(number_rows(out, order, start=base + 1, block_columns=1), "translated")
 
     # -- merge -------------------------------------------------------------
 
@@ -362,7 +362,7 @@ class SyncRun:
         ).withColumn(YEAR, folder_year(F.col(YEAR)))
         first = [c for c in shaped.columns if c == STAGED_ID or c.startswith(READ_KEY)]
         order = [YEAR] + first + [c for c in shaped.columns if c != YEAR and c not in first]
-        ranked = number_rows(shaped, order, id_col=POSITION, id_type="bigint", range_prefix=1 + len(first))
+        ranked = materialise(number_rows(shaped, order, id_col=POSITION, block_columns=1 + len(first)), "translated")
         firsts = ranked.groupBy(YEAR).agg(F.min(POSITION).alias(FIRST))
         years = sorted(r[YEAR] for r in firsts.select(YEAR).collect())
         ranked = ranked.join(F.broadcast(firsts), YEAR)

@@ -24,8 +24,8 @@ from feedsync.store import TableStore
     st.integers(1, 7),
 )
 def test_number_rows_matches_sorted_positions(spark, rows, partitions):
-    df = spark.createDataFrame(rows, "k string, v int, w int")
-    out = number_rows(df, ["k", "v", "w"], id_col="id", start=10, partitions=partitions).collect()
+    df = spark.createDataFrame(rows, "k string, v int, w int").repartition(partitions)
+    out = number_rows(df, ["k", "v", "w"], id_col="id", start=10).collect()
     ids = sorted(r["id"] for r in out)
     assert ids == list(range(10, 10 + len(rows)))
     key = lambda r: ((r[0] is not None), r[0] or "", r[1], r[2])  # NULLs first, as Spark sorts
@@ -37,10 +37,18 @@ def test_number_rows_matches_sorted_positions(spark, rows, partitions):
 def test_numbering_does_not_depend_on_partitioning(spark):
     df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("x"))
     a = {r["x"]: r["objectid"] for r in number_rows(df.repartition(3), ["x"]).collect()}
-    b = {r["x"]: r["objectid"] for r in number_rows(df.repartition(11), ["x"], partitions=5).collect()}
+    b = {r["x"]: r["objectid"] for r in number_rows(df.repartition(11), ["x"]).collect()}
     assert a == b and sorted(a.values()) == list(range(500))
 
 
+def test_numbering_across_blocks(spark):
+    far = F.when(F.col("id") % 5 == 0, None).otherwise((F.col("id") * 7919 % 500 - 250) * 100_000)
+    df = spark.range(500).select((F.col("id") % 2).cast("string").alias("k"), far.alias("x"), "id")
+    out = number_rows(df, ["k", "x", "id"], block_columns=2).collect()
+    key = lambda r: (r["k"], r["x"] is not None, r["x"] or 0, r["id"])  # NULLs first, as Spark sorts
+    assert [r["objectid"] for r in sorted(out, key=key)] == list(range(500))
+
+
 def test_store_switches_only_after_a_complete_write(spark):
     store = TableStore(spark, fresh_run_folder(spark, "store-test"))
     store.write("t", spark.createDataFrame([(1,)], "a int"))
