@@ -142,11 +142,15 @@ def identify(docs: DataFrame, langs: list[str], matrix: np.ndarray) -> DataFrame
 def with_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which a language can be told, learned from all rows that name theirs.
 
-    NULL and empty texts and texts without a letter are rejected. Columns stay
-    as they are, and repeated rows stay repeated.
+    NULL and empty texts and texts without a letter are rejected, and no
+    others, also when no row names its language. Columns stay as they are, and
+    repeated rows stay repeated.
     """
+    langs, matrix = train(docs)
+    if not langs:  # one language without a name, which all texts with a letter are in
+        langs, matrix = [""], np.zeros((BUCKETS, 1), np.float32)
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    known = identify(docs.select(F.struct(*others).alias("others"), "text"), *train(docs))
+    known = identify(docs.select(F.struct(*others).alias("others"), "text"), langs, matrix)
     columns = [F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns]
     return known.where(F.col("lang_pred") != UNKNOWN).select(*columns)
 

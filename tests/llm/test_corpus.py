@@ -185,6 +185,8 @@ def test_languages_are_told_apart(spark, empty):
     assert all(got[i].lang_pred == l for i, _, l in made[:80])
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (100, 101, 102))
     assert language_id.with_language(table).count() == 80
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in language_id.with_language(unlabelled).collect()) == list(range(80))
     assert language_id.identify(table, *language_id.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
