@@ -10,7 +10,6 @@ from feedsync.llm.tables import broadcast_if_small, documents, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
-FILL_ROUNDS = 3
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
@@ -45,9 +44,9 @@ def copies(rows: DataFrame, seed: int = 0) -> DataFrame:
     rest is a Pareto sample: documents are ranked by their random odds divided
     by their inclusion odds and taken in that order while they fit into the
     words still missing. Documents too large for the last gap are passed over
-    and smaller ones fill it, in a few rounds. The random number depends on
-    doc_id and ``seed`` alone, so reruns agree. Repeated rows (same doc_id,
-    source and size) share one decision.
+    and smaller ones fill it, in rounds, until no document fits any more. The
+    random number depends on doc_id and ``seed`` alone, so reruns agree.
+    Repeated rows (same doc_id, source and size) share one decision.
     """
     key = F.xxhash64("doc_id", "source", "size")
     units = rows.groupBy("doc_id", "source", "size").agg(F.sum("size").alias("words"))
@@ -70,26 +69,24 @@ def copies(rows: DataFrame, seed: int = 0) -> DataFrame:
             F.coalesce(F.try_divide(draw / (1 - draw), chance / (1 - chance)), F.lit(0.0)).alias("rank"),
             F.floor(draw * F.ceil(F.col("documents") / ROWS_PER_BUCKET)).alias("bucket"),
             (F.col("target") - F.floor(share) * F.col("source_size")).alias("gap"),
-            F.lit(False).alias("drawn"),
         ),
         "mix",
     )
-    for _ in range(FILL_ROUNDS):
-        open_rows = plan.where("not drawn and words <= gap and words > 0")
-        taken = running_total(open_rows, "group", "bucket", ["rank", "doc_id", "size"], "words").where("before + words <= gap")
-        taken = saved(taken.select("doc_id", "group", "size", "words"), "mix-drawn")
-        filled = taken.groupBy("group").agg(F.sum("words").alias("filled"))
-        ids = taken.select(F.xxhash64("doc_id", "group", "size").alias("k")).withColumn("now", F.lit(True))
-        plan = saved(
-            plan.join(filled, "group", "left")
-            .join(ids, F.xxhash64("doc_id", "group", "size") == F.col("k"), "left")
-            .withColumn("drawn", F.col("drawn") | F.coalesce("now", F.lit(False)))
-            .withColumn("gap", F.col("gap") - F.coalesce("filled", F.lit(0)))
-            .drop("filled", "k", "now"),
-            "mix",
-        )
+    unit = F.xxhash64("doc_id", "group", "size")
+    fitting = "words <= gap and words > 0"
+    left = saved(plan.where(fitting).select("doc_id", "group", "size", "words", "rank", "bucket", "gap"), "mix-left")
+    drawn = plan.limit(0).select(unit.alias("k"))
+    while not left.isEmpty():
+        # The first document of each source fits, so every round takes some.
+        placed = saved(running_total(left, "group", "bucket", ["rank", "doc_id", "size"], "words"), "mix-placed")
+        taken = F.col("before") + F.col("words") <= F.col("gap")
+        filled = saved(placed.where(taken).groupBy("group").agg(F.sum("words").alias("filled")), "mix-filled")
+        drawn = drawn.union(placed.where(taken).select(unit))
+        rest = placed.where(~taken).join(broadcast_if_small(filled), "group").withColumn("gap", F.col("gap") - F.col("filled"))
+        left = saved(rest.where(fitting).select(left.columns), "mix-left")
+    plan = plan.join(drawn.withColumn("drawn", F.lit(1)), unit == F.col("k"), "left")
     return plan.select(
-        key.alias("key"), "source_size", "target", (F.col("whole") + F.col("drawn").cast("long")).alias("copies")
+        key.alias("key"), "source_size", "target", (F.col("whole") + F.coalesce("drawn", F.lit(0))).alias("copies")
     )
 
 

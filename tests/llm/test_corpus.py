@@ -224,6 +224,20 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix(empty).count() == 0 and mixing.mixed(table).count() == sum(r.copies for r in got)
 
 
+def test_mix_fills_gaps_until_nothing_fits(spark):
+    rng = random.Random(12)
+    sizes = [(i, "long", 1 << rng.randrange(4, 16)) for i in range(60)] + [(i, "long", 1) for i in range(60, 80)]
+    sizes += [(i, "other", 40_000) for i in range(100, 110)]
+    table = spark.createDataFrame(sizes, "doc_id long, source string, size long")
+    for seed in range(3):
+        chosen = mixing.copies(table, seed).join(table.withColumn("key", F.xxhash64("doc_id", "source", "size")), "key").collect()
+        for source in ("long", "other"):
+            own = [r for r in chosen if r.source == source]
+            gap = own[0].target - sum(r.copies * r.size for r in own)
+            fewest = min(r.copies for r in own)
+            assert gap >= 0 and all(r.size > gap for r in own if r.copies == fewest)
+
+
 def test_token_counts_equal_the_library(spark, docs, rows):
     import sentencepiece
 
