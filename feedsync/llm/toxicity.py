@@ -31,9 +31,8 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c",
 }
 SEPARATORS = ".-_*~"
-SWAPPED, SPACED, SHORTENED, HALVED, KEPT = 0.5, 4.0, 0.7, 3.0, 8.0  # costs, in natural logarithms
-LONGEST = 48  # bytes; longer strings are addresses and keys, not words
-REMEMBERED = 200_000
+SWAPPED, DROPPED, SPACED, JOINED, SHORTENED, HALVED, KEPT = 0.5, 0.5, 4.0, 4.0, 0.7, 3.0, 8.0  # costs, in natural logarithms
+REMEMBERED, REMEMBERED_BYTES = 200_000, 64  # only short strings come again often
 SYMBOLS = 64
 
 
@@ -46,7 +45,7 @@ def _class(characters: str) -> np.ndarray:
 LETTER = _class("abcdefghijklmnopqrstuvwxyz") | (np.arange(256) >= 128)
 ALIKE, SEPARATOR = _class("".join(LOOK_ALIKES)), _class(SEPARATORS)
 INNER = LETTER | _class("0123456789")
-SPELLED = re.compile(rf"[^\s{re.escape(SEPARATORS)}](?:[{re.escape(SEPARATORS)}]+[^\s{re.escape(SEPARATORS)}])+").fullmatch
+RUN = re.compile(r"(.)\1*", re.DOTALL)
 
 
 def character_counts(docs: DataFrame) -> np.ndarray:
@@ -75,6 +74,7 @@ class Restorer:
         self.counts = counts
         self.costs: dict[str, float] = {}
         self.known: dict[bytes, list[int]] = {}
+        self.closed: dict[str, bool] = {}
 
     def cost(self, triple: str) -> float:
         """Negative log-probability of a triple's last character after the first two."""
@@ -83,25 +83,37 @@ class Restorer:
             self.costs[triple] = math.log((self.counts[0, pair] + 0.5 * SYMBOLS) / (self.counts[1, whole] + 0.5))
         return self.costs[triple]
 
-    def lattice(self, text: str, spelled: bool) -> Iterator[list[tuple[str, float]]]:
-        """Readings of each run of one character, with their costs.
+    def lattice(self, text: str, start: int = 0) -> Iterator[list[tuple[str, float]]]:
+        """Readings of each run of one character from ``start``, with their costs.
 
-        In ``spelled`` texts letters stood apart, so a word may end after any.
+        Separators and spaces may stand for nothing. Between two single letters
+        that is the rule, and a space that parts words is the exception.
         """
-        for run in re.finditer(r"(.)\1*", text, re.DOTALL):
+        for run in RUN.finditer(text, start):
             character, length = run[1], len(run[0])
+            if character == " ":
+                before, after = text[max(run.start() - 2, 0) : max(run.start() - 1, 0)], text[run.end() + 1 : run.end() + 2]
+                spelled = before in ("", " ") and after in ("", " ")
+                yield [(" ", SPACED), ("", 0.0)] if spelled else [(" ", 0.0), ("", JOINED)]
+                continue
+            if character in SEPARATORS:
+                yield [(character, 0.0), ("", DROPPED), (" ", SPACED)]
+                continue
             readings = [(character, KEPT if character in LOOK_ALIKES else 0.0)]
             readings += [(letter, SWAPPED) for letter in LOOK_ALIKES.get(character, "")]
             if length > 1:
                 fewer = SHORTENED if length > 2 else HALVED
                 readings = [(letter * n, cost + (fewer if n < length else 0.0)) for letter, cost in readings for n in (1, 2)]
-            yield readings + [(letter + " ", cost + SPACED) for letter, cost in readings] if spelled else readings
+            yield readings
 
-    def restore(self, text: str, spelled: bool = False) -> str:
-        """The most likely plain reading of a disguised word (Viterbi search, last two characters as state)."""
-        paths = {"  ": (0.0, "")}
-        for readings in [*self.lattice(text, spelled), [(" ", 0.0)]]:
-            longer: dict[str, tuple[float, str]] = {}
+    def restore(self, text: str, given: int = 0) -> str:
+        """The most likely plain reading of a disguised text (Viterbi search, last two characters as state).
+
+        The first ``given`` characters are taken as they are and left out.
+        """
+        paths: dict[str, tuple[float, tuple | None]] = {("  " + text[:given])[-2:]: (0.0, None)}
+        for readings in [*self.lattice(text, given), [(" ", 0.0)]]:
+            longer: dict[str, tuple[float, tuple | None]] = {}
             for state, (total, so_far) in paths.items():
                 for reading, cost in readings:
                     now, sum_now = state, total + cost
@@ -109,22 +121,67 @@ class Restorer:
                         sum_now += self.cost(now + character)
                         now = now[1] + character
                     if now not in longer or sum_now < longer[now][0]:
-                        longer[now] = sum_now, so_far + reading
+                        longer[now] = sum_now, (so_far, reading)
             paths = longer
-        return min(paths.values())[1].strip()
-
-    def meanings(self, raw: bytes, spelled: bool) -> list[int]:
-        """Hashes of the words that a disguised word stands for."""
-        key = raw + b" " * spelled
-        if key not in self.known:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            text = raw.decode("utf-8", "replace")
-            if SPELLED(text):
-                text, spelled = re.sub(f"[{re.escape(SEPARATORS)}]", "", text), True
-            plain = self.restore(text.strip(".,;:?\"')"), spelled)
-            self.known[key] = [xxhash.xxh64_intdigest(word.encode(), 42) for word in plain.split()]
-        return self.known[key]
+        step, found = min(paths.values(), key=lambda path: path[0])[1], []
+        while step:
+            step, reading = step
+            found.append(reading)
+        return "".join(reversed(found))[:-1]
+
+    def meanings(self, raw: bytes) -> list[int]:
+        """Hashes of the words that a disguised word, or several words, stand for."""
+        found = self.known.get(raw)
+        if found is None:
+            plain = self.restore(raw.decode("utf-8", "replace").strip(".,;:?\"')"))
+            found = [xxhash.xxh64_intdigest(word.encode(), 42) for word in plain.split()]
+            if len(raw) <= REMEMBERED_BYTES:
+                if len(self.known) > REMEMBERED:
+                    self.known.clear()
+                self.known[raw] = found
+        return found
+
+    def closes(self, around: str, given: int) -> bool:
+        """Whether the best reading of some words drops a space.
+
+        The search knows two characters of what came before, so the first and
+        the last word need no more than the two next to their space. ``given``
+        characters belong to the first.
+        """
+        if around not in self.closed:
+            if len(self.closed) > REMEMBERED:
+                self.closed.clear()
+            self.closed[around] = self.restore(around, given).count(" ") < around.count(" ")
+        return self.closed[around]
+
+    def parted(self, found: Words) -> Iterator[tuple[int, int]]:
+        """First and last word of each group of words that are likely one word, or several, written apart."""
+        text = found.data.decode("utf-8", "replace")
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+        space = np.flatnonzero(codes == 32)  # one after each word
+        single = np.diff(space, prepend=-1) == 2
+        same_row = np.append(found.row[1:] == found.row[:-1], False)
+        joined = np.zeros(len(space) + 1, bool)  # with the next word
+
+        whole = np.flatnonzero(same_row & ~single & ~np.append(single[1:], False))
+        around = np.zeros(len(whole), np.uint64)
+        for step in (-2, -1, 1, 2):
+            around = around << np.uint64(16) | codes[space[whole] + step] & np.uint64(0xFFFF)
+        kinds, kind = np.unique(around, return_inverse=True)
+        letters = [[chr(k >> shift & 0xFFFF) for shift in (48, 32, 16, 0)] for k in kinds.tolist()]
+        joined[whole] = np.array([self.closes(f"{a}{b} {c}{d}", 2) for a, b, c, d in letters], bool)[kind]
+
+        edge = np.flatnonzero(np.append(True, (single[1:] != single[:-1]) | ~same_row[:-1])[: len(single)])
+        for first, end in zip(edge.tolist(), np.append(edge[1:], len(single)).tolist()):
+            if single[first]:
+                given = 2 if first and same_row[first - 1] else 0
+                start = space[first] - 1 - (given and given + 1)
+                stop = space[end - 1] + (3 if same_row[end - 1] else 0)
+                if self.closes(text[start:stop], given):
+                    joined[first - (first > 0 and same_row[first - 1]) : end - 1 + same_row[end - 1]] = True
+
+        turns = np.flatnonzero(np.diff(joined, prepend=False))
+        yield from zip(turns[::2].tolist(), turns[1::2].tolist())
 
     def features(self, texts: list[bytes | None]) -> Iterator[linear.Features]:
         """Features of all words of each text, disguised ones as what they stand for."""
@@ -143,22 +200,17 @@ class Restorer:
         last_letter = np.maximum(letters[np.searchsorted(letters, found.ends) - 1], found.starts)
         same = np.append(data[1:] == data[:-1], False) & LETTER[data]
         odd = within(ALIKE[data], found.starts, last_letter) > 0
-        odd |= within(SEPARATOR[data], found.starts, last_letter) > 1
+        odd |= within(SEPARATOR[data], first.clip(max=found.ends), last_letter) > 0
         odd |= within(same & np.append(same[1:], False), found.starts, found.ends) > 0
-        odd &= plain & (within(LETTER[data], found.starts, found.ends) > 1) & (found.ends - found.starts <= LONGEST)
-
-        alone = (found.ends - found.starts == 1) & (LETTER | ALIKE)[data[found.starts]] if len(found.row) else plain
-        edge = np.flatnonzero(np.append(True, (alone[1:] != alone[:-1]) | (found.row[1:] != found.row[:-1]))[: len(alone)])
-        size = np.diff(np.append(edge, len(alone)))
-        spelled = [(k, n) for k, n in zip(edge, size) if n > 3 and alone[k]]
+        odd &= plain & (within(LETTER[data], found.starts, found.ends) > 1)
 
         usual = plain & ~odd
         rows = [found.row[usual]]
         hashes = [xxh64(found.data, first[usual], last[usual])]
-        disguised = [(found.row[k], found.data[found.starts[k] : found.ends[k]], False) for k in np.flatnonzero(odd)]
-        disguised += [(found.row[k], bytes(data[found.starts[k : k + n]]), True) for k, n in spelled]
-        for row, raw, apart in disguised:
-            meant = self.meanings(raw, apart)
+        disguised = [(found.row[k], found.data[found.starts[k] : found.ends[k]]) for k in np.flatnonzero(odd)]
+        disguised += [(found.row[k], found.data[found.starts[k] : found.ends[last]]) for k, last in self.parted(found)]
+        for row, raw in disguised:
+            meant = self.meanings(raw)
             rows.append(np.full(len(meant), row))
             hashes.append(np.array(meant, np.uint64))
         return linear.Features(np.concatenate(rows), linear.fold(np.concatenate(hashes)))

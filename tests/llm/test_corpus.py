@@ -265,6 +265,19 @@ def test_disguised_words_are_restored(spark):
     assert [got[k] for k in range(9)] == [1] * 5 + [0] * 4
 
 
+def test_words_disguised_in_places_or_at_length_are_restored(spark):
+    rng = random.Random(8)
+    made = [(i, prose(rng, 30) + (" grumpfish" if i % 8 else " fex") * (i % 4 == 0), int(i % 4 == 0)) for i in range(800)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    sample = linear.labelled_sample(table.select("doc_id", "text"), table.select("doc_id", "toxic"), "toxic", F.lit(True))
+    # Made-up spellings of made-up words.
+    disguised = ["mi gr" + "u" * 60 + "mpfish", "g" + "." * 30 + "r" + "." * 30 + "umpfish", "grump-fish", "ra gr.ump.fish", "ra gr u m p fish to", "grum pfish", "f e x"]
+    plain = ["ra to mi", "ra. to, mi", "lu-son ra", "ra t o"]
+    tests = spark.createDataFrame(list(enumerate(disguised + plain)), "doc_id long, text string")
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity_scores(tests, sample, toxicity.character_counts(table)).collect()}
+    assert [got[k] for k in range(len(got))] == [1] * len(disguised) + [0] * len(plain)
+
+
 def test_quality_is_learned_on_held_out_rows(spark, empty):
     rng = random.Random(9)
     made = [(i, prose(rng, 60) if i % 3 else " ".join(w + "%%%" for w in prose(rng, 60).split()), int(i % 3 > 0)) for i in range(600)]
