@@ -240,6 +240,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = id_remainder(F.col("doc_id"), 5) == 0
     sample = linear.labelled_sample(docs, labels, "toxic", ~held_out)
-    return toxicity_scores(docs, sample, character_counts(docs.where(~held_out))).select(
+    return toxicity_scores(docs, sample, character_counts(docs)).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
     )

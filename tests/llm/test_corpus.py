@@ -278,6 +278,14 @@ def test_words_disguised_in_places_or_at_length_are_restored(spark):
     assert [got[k] for k in range(len(got))] == [1] * len(disguised) + [0] * len(plain)
 
 
+def test_character_model_counts_every_document(spark, small, monkeypatch):
+    counted = []
+    none = np.zeros((2, toxicity.BUCKETS), np.int64)
+    monkeypatch.setattr(toxicity, "character_counts", lambda docs: counted.append(docs.count()) or none)
+    rows = toxicity.document_toxicity(spark, small).count()
+    assert counted == [rows]
+
+
 def test_quality_is_learned_on_held_out_rows(spark, empty):
     rng = random.Random(9)
     made = [(i, prose(rng, 60) if i % 3 else " ".join(w + "%%%" for w in prose(rng, 60).split()), int(i % 3 > 0)) for i in range(600)]
