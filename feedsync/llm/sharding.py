@@ -126,8 +126,10 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
 def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
     """``docs`` with size, text_crc32, shard and slot, which replace columns of those names.
 
-    Texts are shuffled once, to meet their places; placement itself moves
-    only ids and metadata.
+    Rows are dealt and sorted by shard and slot, so each file written from the
+    result holds a run of the curve. Texts are shuffled twice, to meet their
+    places and to get into this order; placement itself moves only ids and
+    metadata.
     """
     identity = ["doc_id", "lang", "source", "size", "text_crc32"]
     key = F.xxhash64(*identity).alias("__key")
@@ -137,7 +139,8 @@ def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
     plain = docs.drop(*added)
     size, crc = (column.alias(name) for column, name in zip(text_measures(), ("size", "text_crc32")))
     texts = plain.select("*", size, crc).select(key, *[f"`{c}`" for c in plain.columns]).dropDuplicates(["__key"])
-    return texts.join(places.select(key, *added), "__key").drop("__key")
+    placed = texts.join(places.select(key, *added), "__key").drop("__key")
+    return placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

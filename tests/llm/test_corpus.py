@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -207,6 +208,13 @@ def test_shards_are_even_and_gapless(docs, rows, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_each_file_of_shards_is_a_run_of_the_curve(docs, tmp_path):
+    sharding.sharded(docs).write.parquet(f"{tmp_path}/shards")
+    files = [pq.read_table(f, columns=["shard", "slot"]).to_pylist() for f in tmp_path.glob("shards/*.parquet")]
+    runs = sorted([(r["shard"], r["slot"]) for r in rows] for rows in files if rows)
+    assert sum(runs, []) == sorted(sum(runs, []))
+
+
 def test_mix_meets_targets(spark, empty):
     rng = random.Random(4)
     made = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "b", "c", None])) for i in range(900)] + [(5000, None, "d"), (5001, "w", "tiny")]
