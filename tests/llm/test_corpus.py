@@ -208,8 +208,12 @@ def test_shards_are_even_and_gapless(docs, rows, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
-def test_each_file_of_shards_is_a_run_of_the_curve(docs, tmp_path):
-    sharding.sharded(docs).write.parquet(f"{tmp_path}/shards")
+def test_each_file_of_shards_is_a_run_of_the_curve(spark, docs, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins shuffle, as they do for large tables
+    try:
+        sharding.sharded(docs).write.parquet(f"{tmp_path}/shards")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     files = [pq.read_table(f, columns=["shard", "slot"]).to_pylist() for f in tmp_path.glob("shards/*.parquet")]
     runs = sorted([(r["shard"], r["slot"]) for r in rows] for rows in files if rows)
     assert sum(runs, []) == sorted(sum(runs, []))
