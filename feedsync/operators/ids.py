@@ -24,6 +24,14 @@ _POS = "__pos"
 _OFF = "__off"
 
 
+def _block(df: DataFrame, order: Sequence[str | Column], block_columns: int | None) -> Column:
+    """The block of neighbouring rows that a row belongs to."""
+    leading = [F.col(o) if isinstance(o, str) else o for o in order][:block_columns]
+    if isinstance(df.select(leading[-1]).schema[0].dataType, T.IntegralType):
+        leading[-1] = F.shiftright(leading[-1].cast("long"), BLOCK_BITS)
+    return F.struct(*[c.alias(f"c{k}") for k, c in enumerate(leading)])
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -47,10 +55,7 @@ def number_rows(
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     body = df.drop(id_col) if id_col in df.columns else df
-    leading = order_cols[:block_columns]
-    if isinstance(body.select(leading[-1]).schema[0].dataType, T.IntegralType):
-        leading[-1] = F.shiftright(leading[-1].cast("long"), BLOCK_BITS)
-    placed = body.withColumn(_BLOCK, F.struct(*[c.alias(f"c{k}") for k, c in enumerate(leading)]))
+    placed = body.withColumn(_BLOCK, _block(body, order, block_columns))
     earlier = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy(_BLOCK)
@@ -65,6 +70,37 @@ def number_rows(
     return numbered.select(id_col, *[f"`{c}`" for c in body.columns])
 
 
+def write_numbered(
+    df: DataFrame,
+    order: Sequence[str],
+    purpose: str,
+    id_col: str = "objectid",
+    start: int = 0,
+    id_type: str = "bigint",
+    block_columns: int | None = None,
+) -> DataFrame:
+    """Write ``df`` once in a fresh folder and read it back with the ids that
+    ``number_rows`` gives, which see for the arguments.
+
+    ``df`` is computed only once: each block lies sorted in one file, so a row's
+    id is its place in the file plus a shift that is the same for the whole
+    block. Blocks are counted in the files.
+    """
+    body = df.drop(id_col) if id_col in df.columns else df
+    columns = [f"`{c}`" for c in body.columns]
+    block = _block(body, order, block_columns)
+    written = materialise(body.repartition(block).sortWithinPartitions(*order), purpose)
+    placed = written.select("*", block.alias(_BLOCK), F.col("_metadata.row_index").alias(_POS))
+    earlier = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        placed.groupBy(_BLOCK)
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first"))
+        .select(_BLOCK, (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first")).alias(_OFF))
+    )
+    new_id = (F.lit(start).cast("long") + F.col(_OFF) + F.col(_POS)).cast(id_type).alias(id_col)
+    return placed.join(materialise(shifts, f"{purpose}-shifts"), _BLOCK).select(new_id, *columns)
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the shared work
     root and read it back, cutting its lineage: later reads see exactly the

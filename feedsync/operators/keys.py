@@ -18,18 +18,20 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows_col: str | None = None) -> DataFrame:
     """Keep one whole row per key: the first by ``order`` (ascending).
 
     Implemented as ``min(struct(order..., rest...))`` per key, which Spark
     aggregates partially before the shuffle. ``order`` should make rows of a
     key distinct; ties fall to the other columns, so the survivor is always
-    the same row.
+    the same row. ``rows_col`` names a column for the number of rows of the key.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(_q(c)) for c in list(order) + rest]).alias("__row")
-    best = df.groupBy(*[F.col(_q(k)) for k in keys]).agg(F.min(packed).alias("__row"))
-    return best.select(*[F.col(_q(c)) if c in keys else F.col(f"__row.{_q(c)}") for c in df.columns])
+    counted = [F.count(F.lit(1)).alias(rows_col)] if rows_col else []
+    best = df.groupBy(*[F.col(_q(k)) for k in keys]).agg(F.min(packed).alias("__row"), *counted)
+    columns = [F.col(_q(c)) if c in keys else F.col(f"__row.{_q(c)}") for c in df.columns]
+    return best.select(*columns, *([rows_col] if rows_col else []))
 
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

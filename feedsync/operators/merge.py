@@ -34,9 +34,10 @@ _T = "__t"
 _S = "__s"
 
 
-def conform(source: DataFrame, target_schema: T.StructType) -> DataFrame:
+def conform(source: DataFrame, target_schema: T.StructType, carry: Sequence[str] = ()) -> DataFrame:
     """The source columns the target also has, by name, in target order and
-    cast to the target's types. Other source columns are dropped."""
+    cast to the target's types. Other source columns are dropped, but for
+    those in ``carry``, which follow as they are."""
     have = {c.lower(): c for c in source.columns}
     src_types = {f.name.lower(): f.dataType for f in source.schema.fields}
     cols = []
@@ -44,7 +45,7 @@ def conform(source: DataFrame, target_schema: T.StructType) -> DataFrame:
         name = f.name.lower()
         if name in have:
             cols.append(cast_to(F.col(f"`{have[name]}`"), src_types[name], f.dataType).alias(f.name))
-    return source.select(*cols)
+    return source.select(*cols, *carry)
 
 
 def check_keys(source: DataFrame, target_schema: T.StructType, keys: Sequence[str]) -> None:
@@ -64,13 +65,14 @@ def merge_actions(
     keys: Sequence[str],
     update: bool = True,
     guard: Mapping[str, object] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The full outer join of target and source with an ``__action`` column.
 
     Target columns are prefixed ``__t.``; source columns ``__s.``. ``guard``
     conditions are tested on the target row.
     """
-    src = conform(source, target.schema)
+    src = conform(source, target.schema, carry)
     check_keys(src, target.schema, keys)
     t = target.withColumn("__in_t", F.lit(True)).alias(_T)
     s = src.withColumn("__in_s", F.lit(True)).alias(_S)
@@ -128,23 +130,38 @@ def upsert(
     guard: Mapping[str, object] | None = None,
     with_action: bool = False,
     keep: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The whole target after merging ``source`` (one row per key).
 
     ``update=False`` inserts missing keys only. ``guard`` limits updates to
     target rows that pass it, such as ``{"record_origin": "FEED"}``. Existing
     rows hold on to their values in the ``keep`` columns, such as an id that
-    other tables link to. The source must hold one row per key with no NULL
-    key column.
+    other tables link to. Source columns in ``carry`` are added as they are,
+    NULL where the source lacks the key. The source must hold one row per key
+    with no NULL key column.
     """
-    src = conform(source, target.schema)
-    actions = merge_actions(target, src, keys, update=update, guard=guard)
-    cols = merged_columns(target.schema, src.columns, keys, keep)
+    supplied = conform(source, target.schema).columns
+    actions = merge_actions(target, source, keys, update=update, guard=guard, carry=carry)
+    cols = merged_columns(target.schema, supplied, keys, keep)
+    cols += [F.col(f"{_S}.`{c}`") for c in carry]
     if with_action:
         cols.append(F.col("__action").alias("action"))
     return actions.select(*cols)
 
 
+def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows whose key the target lacks, in the target's shape;
+    columns that the source lacks are NULL. Only the target's keys are read."""
+    src = conform(source, target.schema)
+    check_keys(src, target.schema, keys)
+    new = src.join(target.select(*keys), list(keys), "left_anti")
+    have = {c.lower() for c in new.columns}
+    return new.select(
+        *[F.col(f"`{f.name}`") if f.name.lower() in have else F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+    )
+
+
 def action_counts(merged: DataFrame, label: str) -> DataFrame:
     """Rows per action for a merge made with ``with_action=True``, all four
     actions present even when zero."""

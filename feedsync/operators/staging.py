@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,29 @@ class Staged:
     quarantine: DataFrame
 
 
+def numbered_rows(raw: DataFrame, cutoff: int | None = DEFAULT_CUTOFF_YEAR, number: bool = True, id_start: int = 0) -> DataFrame:
+    """An export's rows from ``cutoff`` on with their staging types and, with
+    ``number``, their objectid; rows with text too long to stage included."""
+    typed = stage_types(prune_years(raw, cutoff) if cutoff is not None else raw)
+    if not number:
+        return typed
+    # Read order first; rows tied on it (a row filed twice, possibly with
+    # changed values) are ordered by their values, so ids are repeatable.
+    first = [c.lower() for c in READ_ORDER]
+    order = first + [c for c in typed.columns if c not in first]
+    return number_rows(typed, order, start=id_start, id_type="int", block_columns=len(first))
+
+
+def too_long(typed: DataFrame, text_limit: int = STAGING_TEXT_LIMIT) -> Column:
+    """True for rows with a text that does not fit a staging column."""
+    return over_limit(text_columns(typed), text_limit)
+
+
+def set_aside(rows: DataFrame, text_limit: int = STAGING_TEXT_LIMIT) -> DataFrame:
+    """Over-long rows as the quarantine keeps them."""
+    return rows.withColumn("reason", F.lit(f"text over {text_limit} characters"))
+
+
 def stage_snapshot(
     raw: DataFrame,
     cutoff: int | None = DEFAULT_CUTOFF_YEAR,
@@ -89,18 +112,11 @@ def stage_snapshot(
     order. A row with any text longer than ``text_limit`` characters is not
     staged; it goes to the quarantine with its objectid. With ``number``
     false no id is added, for reports that only need typed rows;
-    ``id_start`` offsets the ids, for exports staged in parts.
+    ``id_start`` offsets the ids, for exports staged in parts. Numbered rows
+    are written once.
     """
-    kept = prune_years(raw, cutoff) if cutoff is not None else raw
-    typed = stage_types(kept)
+    typed = numbered_rows(raw, cutoff, number, id_start)
     if number:
-        # Read order first; rows tied on it (a row filed twice, possibly with
-        # changed values) are ordered by their values, so ids are repeatable.
-        first = [c.lower() for c in READ_ORDER]
-        order = first + [c for c in typed.columns if c not in first]
-        numbered = number_rows(typed, order, start=id_start, id_type="int", block_columns=len(first))
-        typed = materialise(numbered, "numbered")
-    flag = over_limit(text_columns(typed), text_limit)
-    rows = typed.where(~flag)
-    quarantine = typed.where(flag).withColumn("reason", F.lit(f"text over {text_limit} characters"))
-    return Staged(rows, quarantine)
+        typed = materialise(typed, "numbered")
+    long = too_long(typed, text_limit)
+    return Staged(typed.where(~long), set_aside(typed.where(long), text_limit))

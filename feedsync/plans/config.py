@@ -18,8 +18,12 @@ from feedsync.operators.crosswalk import Join
 
 @dataclass(frozen=True)
 class Target:
+    """A shared table. ``dated`` is the key column whose year tells in which
+    part of the stored table a row lies."""
+
     name: str
     keys: tuple[str, ...]
+    dated: str = "sampledate"
 
 
 @dataclass(frozen=True)

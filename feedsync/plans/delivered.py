@@ -51,6 +51,22 @@ def sync_into(
     return run
 
 
+def changes_by_year(run: SyncRun) -> DataFrame:
+    """What a finished run did to its targets: rows per target and sample year
+    now, and how many of them the run inserted and updated."""
+    out = None
+    for name, changes in run.changes.items():
+        found = [(year, changes.get((year, "inserted"), 0), changes.get((year, "updated"), 0)) for year in {y for y, _ in changes}]
+        changed = run.spark.createDataFrame(found, "sample_year int, inserted long, updated long")
+        years = run.store.read(name).groupBy(F.year(TARGETS[name].dated).alias("sample_year")).agg(F.count("*").alias("rows"))
+        part = years.join(F.broadcast(changed), "sample_year", "left").select(
+            F.lit(name).alias("target"), "sample_year", "rows",
+            F.coalesce("inserted", F.lit(0)).alias("inserted"), F.coalesce("updated", F.lit(0)).alias("updated"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def exports_in_trees(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Exports laid out at ``<root>/<table>/<folder>/<file>``."""
     tables = [d.table for d in DATASETS.values()]

@@ -13,19 +13,18 @@ the merge read them instead of computing them again.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.operators import crosswalk
-from feedsync.operators.ids import id_base, materialise, number_rows
+from feedsync.operators.ids import id_base, materialise, write_numbered
 from feedsync.functions.folders import folder_year
 from feedsync.operators.keys import any_null, dedupe, null_key_columns
-from feedsync.operators.merge import ACTIONS, upsert
-from feedsync.operators.staging import DEFAULT_CUTOFF_YEAR, Staged, stage_snapshot
+from feedsync.operators.merge import ACTIONS
+from feedsync.operators.staging import DEFAULT_CUTOFF_YEAR, numbered_rows, set_aside, stage_snapshot, too_long
 from feedsync.plans.config import (
     DATASETS,
     FEED_GUARD,
@@ -36,14 +35,16 @@ from feedsync.plans.config import (
     Inputs,
     Route,
 )
+from feedsync.plans.merging import merge_into
 from feedsync.session import fresh_run_folder
-from feedsync.store import TableStore, new_version
+from feedsync.store import ROWS_NOTE, TableStore, new_version, period_of
 
 STAGED_ID = "__staged_id"
 YEAR = "__year"
 POSITION = "__position"
 READ_KEY = "__read_"
 FIRST = "__first"
+FITS = "fits_staging"
 REPORT_SCHEMA = "dataset string, target string, measure string, rows bigint, status string"
 
 
@@ -96,6 +97,7 @@ class SyncRun:
         self._staged: dict[str, DataFrame] = {}
         self._rules = None
         self.failures: list[tuple[str, str]] = []
+        self.changes: dict[str, dict[tuple[int, str], int]] = {}  # per target, rows changed by its last merge
 
     # -- bookkeeping -----------------------------------------------------
 
@@ -135,23 +137,32 @@ class SyncRun:
         if dataset.name in self._staged:
             return self._staged[dataset.name]
         raw = self.export(dataset)
-        staged: Staged = stage_snapshot(raw, cutoff=self.cutoff)
         if not self.persist_staging:
-            self._staged[dataset.name] = staged.rows
-            return staged.rows
-        kept = Observation(f"staged_{dataset.name}_{uuid.uuid4().hex[:8]}")
-        held = Observation(f"quarantined_{dataset.name}_{uuid.uuid4().hex[:8]}")
-        rows = self.store.write(dataset.table, staged.rows.observe(kept, F.count(F.lit(1)).alias("n")))
-        self.store.write(
-            f"{dataset.table}_quarantine", staged.quarantine.observe(held, F.count(F.lit(1)).alias("n"))
-        )
+            self._staged[dataset.name] = stage_snapshot(raw, cutoff=self.cutoff).rows
+            return self._staged[dataset.name]
+        rows, held = self.write_staged(dataset, numbered_rows(raw, self.cutoff))
         if record:
             self._record(dataset.name, None, "read", raw.count())
-            self._record(dataset.name, None, "staged", kept.get["n"])
-            self._record(dataset.name, None, "quarantined_text", held.get["n"])
-        self._staged[dataset.name] = rows
+            self._record(dataset.name, None, "staged", rows.count())
+            self._record(dataset.name, None, "quarantined_text", held.count())
         return rows
 
+    def write_staged(self, dataset: Dataset, numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write the numbered rows once, those that fit apart from those with
+        over-long text, as the staging table and its quarantine."""
+        version = new_version()
+        folders = self.store.write_periods(dataset.table, numbered.withColumn(FITS, ~too_long(numbered)), FITS, version)
+        fitting = [f for f in folders if period_of(f, FITS) == "true"]
+        others = [f for f in folders if f not in fitting]
+        held = self.spark.read.parquet(*others) if others else numbered.limit(0)
+        held = self.store.write(f"{dataset.table}_quarantine", set_aside(held))
+        if fitting:
+            rows = self.store.switch_to(dataset.table, version, fitting)
+        else:
+            rows = self.store.write(dataset.table, numbered.limit(0))
+        self._staged[dataset.name] = rows
+        return rows, held
+
     # -- translation -----------------------------------------------------
 
     def translated(
@@ -195,9 +206,9 @@ class SyncRun:
             return out.drop(STAGED_ID)
         base = id_base(target, self.store.read(REGISTRY_TABLE), route.target)
         if base is None:
-            return out
+            return materialise(out, "translated")
         order = [STAGED_ID] + [c for c in out.columns if c != STAGED_ID]
-        return materialise(number_rows(out, order, start=base + 1, block_columns=1), "translated")
+        return write_numbered(out, order, "translated", start=base + 1, block_columns=1)
 
     # -- merge -------------------------------------------------------------
 
@@ -216,7 +227,7 @@ class SyncRun:
         keys = list(TARGETS[route.target].keys)
         good = translated.where(~any_null(keys))
         order = ["objectid", STAGED_ID] if "objectid" in good.columns else [STAGED_ID]
-        return dedupe(good, keys, order).drop(STAGED_ID)
+        return dedupe(good, keys, order, rows_col=ROWS_NOTE).drop(STAGED_ID)
 
     def merge_route(
         self,
@@ -238,38 +249,21 @@ class SyncRun:
         NULL keys themselves pass ``write_quarantine=False``.
         """
         keys = list(TARGETS[route.target].keys)
+        counts = translated.agg(F.count(F.lit(1)), F.count(F.when(any_null(keys), 1))).first()
         if write_quarantine:
-            seen = Observation(f"translated_{route.target}_{uuid.uuid4().hex[:8]}")
-            observed = translated.observe(
-                seen,
-                F.count(F.lit(1)).alias("translated"),
-                F.count(F.when(any_null(keys), 1)).alias("null_rows"),
-            )
-            self.store.write(f"{route.target}_key_quarantine", self.null_key_rows(route, observed))
-            stats = seen.get
-        else:
-            stats = translated.agg(
-                F.count(F.lit(1)).alias("translated"),
-                F.count(F.when(any_null(keys), 1)).alias("null_rows"),
-            ).first().asDict()
-        survivors = self.survivors(route, translated)
-        target = self.store.read(route.target)
-        merged = upsert(target, survivors, keys, update=update, guard=guard, with_action=True, keep=keep)
-        obs = Observation(f"merge_{route.target}_{uuid.uuid4().hex[:8]}")
-        merged = merged.observe(
-            obs, *[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in ACTIONS]
-        ).drop("action")
+            self.store.write(f"{route.target}_key_quarantine", self.null_key_rows(route, translated))
         version = new_version() + (f"-{version_tag}" if version_tag else "")
-        written = self.store.write(route.target, merged, version=version)
-        counts = obs.get
-        self._record(dataset.name, route.target, "translated", stats["translated"])
-        keys_merged = counts.get("inserted", 0) + counts.get("updated", 0) + counts.get("protected", 0)
-        self._record(dataset.name, route.target, "duplicate_rows", stats["translated"] - stats["null_rows"] - keys_merged)
-        self._record(dataset.name, route.target, "quarantined_key", stats["null_rows"])
+        merged = merge_into(
+            self.store, TARGETS[route.target], self.survivors(route, translated), version, update=update, guard=guard, keep=keep
+        )
+        self.changes[route.target] = merged.by_year
+        self._record(dataset.name, route.target, "translated", counts[0])
+        self._record(dataset.name, route.target, "duplicate_rows", merged.duplicates)
+        self._record(dataset.name, route.target, "quarantined_key", counts[1])
         for a in ACTIONS:
-            self._record(dataset.name, route.target, a, counts.get(a, 0))
-        self._record(dataset.name, route.target, "rows_after", sum(counts.get(a, 0) for a in ACTIONS))
-        return written
+            self._record(dataset.name, route.target, a, merged.actions[a])
+        self._record(dataset.name, route.target, "rows_after", merged.rows_after)
+        return merged.rows
 
     def sync_route(
         self,
@@ -362,7 +356,7 @@ class SyncRun:
         ).withColumn(YEAR, folder_year(F.col(YEAR)))
         first = [c for c in shaped.columns if c == STAGED_ID or c.startswith(READ_KEY)]
         order = [YEAR] + first + [c for c in shaped.columns if c != YEAR and c not in first]
-        ranked = materialise(number_rows(shaped, order, id_col=POSITION, block_columns=1 + len(first)), "translated")
+        ranked = write_numbered(shaped, order, "translated", id_col=POSITION, block_columns=1 + len(first))
         firsts = ranked.groupBy(YEAR).agg(F.min(POSITION).alias(FIRST))
         years = sorted(r[YEAR] for r in firsts.select(YEAR).collect())
         ranked = ranked.join(F.broadcast(firsts), YEAR)

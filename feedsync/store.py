@@ -3,12 +3,19 @@
 A table ``name`` lives under ``<root>/<name>/``:
 
 * ``data/<version>/`` holds the Parquet files of one complete write;
+* ``parts/<version>`` lists, one path a line, the folders that make up a
+  version which takes over folders of earlier ones; without it a version is
+  its own data folder;
 * ``current/<version>`` is an empty marker created only after that write
   finished. Creating a file is atomic on every Hadoop file system, so the
   marker is the switch: readers take the newest marked version and never see
   a half-written table. A write that stops before its marker is simply never
   read, and the next attempt writes a new version.
 
+A table written by period, such as the year of a sample, has one folder per
+period (``<column>=<value>``). An update then writes the periods it changes
+and takes over the others as they are.
+
 Tables that were never written here resolve to a seed path given up front,
 such as the feed's own Parquet files, which are only ever read.
 """
@@ -22,6 +29,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
+# What a merge notes with each row it writes: what happened to the row, and how
+# many source rows carried its key.
+ACTION_NOTE = "merge_action"
+ROWS_NOTE = "merge_rows"
+NOTES = (ACTION_NOTE, ROWS_NOTE)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,11 +74,36 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small text file; fails if it already exists."""
+    fs, jpath = _hadoop_path(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write("\n".join(lines).encode())
+    finally:
+        out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath = _hadoop_path(spark, path)
+    source = fs.open(jpath)
+    try:
+        return bytes(source.readAllBytes()).decode().splitlines()
+    finally:
+        source.close()
+
+
 def new_version() -> str:
     """Version names sort in creation order."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def period_of(part: str, column: str) -> str | None:
+    """The period a folder holds, or None for data that is not written by ``column``."""
+    name, _, value = part.rstrip("/").rsplit("/", 1)[-1].partition("=")
+    return value if name == column else None
+
+
 class TableStore:
     """Versioned tables under ``root`` with an atomic switch per write."""
 
@@ -91,25 +130,39 @@ class TableStore:
         marked = list_names(self.spark, f"{self.root}/{name}/current")
         return marked[-1] if marked else None
 
-    def path_of(self, name: str) -> str:
-        version = self.current_version(name)
-        if version is not None:
-            return self.data_path(name, version)
-        if name in self.seeds:
-            return self.seeds[name]
-        raise KeyError(f"table {name!r} has no written version and no seed")
+    def parts(self, name: str, version: str | None = None) -> list[str]:
+        """Paths that make up a version of ``name``, by default the current one."""
+        version = version or self.current_version(name)
+        if version is None:
+            if name not in self.seeds:
+                raise KeyError(f"table {name!r} has no written version and no seed")
+            return [self.seeds[name]]
+        listed = f"{self.root}/{name}/parts/{version}"
+        return read_lines(self.spark, listed) if path_exists(self.spark, listed) else [self.data_path(name, version)]
 
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None or name in self.seeds
 
+    def _load(self, parts: list[str]) -> DataFrame:
+        """The rows in ``parts``, without the columns a merge notes beside them."""
+        return self.spark.read.parquet(*parts).drop(*NOTES)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path_of(name))
+        return self._load(self.parts(name))
 
     def read_version(self, name: str, version: str) -> DataFrame:
         """One committed version of ``name``, as listed by ``versions``."""
         if version not in self.versions(name):
             raise KeyError(f"table {name!r} has no version {version!r}")
-        return self.spark.read.parquet(self.data_path(name, version))
+        return self._load(self.parts(name, version))
+
+    def read_periods(self, name: str, column: str, values: list[str]) -> DataFrame | None:
+        """The rows of some periods; None if the table is not written by ``column``."""
+        parts = self.parts(name)
+        if not all(period_of(part, column) for part in parts):
+            return None
+        wanted = [part for part in parts if period_of(part, column) in values]
+        return self._load(wanted) if wanted else self._load(parts[:1]).limit(0)
 
     def write(self, name: str, df: DataFrame, version: str | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and switch readers to it.
@@ -118,12 +171,27 @@ class TableStore:
         committed is the marker created. Returns the table as read back.
         """
         version = version or new_version()
+        df.write.mode("errorifexists").parquet(self.data_path(name, version))
+        return self._switch(name, version)
+
+    def write_periods(self, name: str, df: DataFrame, column: str, version: str) -> list[str]:
+        """Write ``df`` into one folder per value of ``column``, which is not
+        stored in the files; returns the folders. Readers see none of them
+        until ``switch_to``."""
         target = self.data_path(name, version)
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").partitionBy(column).parquet(target)
+        return [f"{target}/{folder}" for folder in list_folders(self.spark, target)]
+
+    def switch_to(self, name: str, version: str, parts: list[str]) -> DataFrame:
+        """Make ``parts``, new folders and those taken over, the newest version of ``name``."""
+        write_lines(self.spark, f"{self.root}/{name}/parts/{version}", parts)
+        return self._switch(name, version)
+
+    def _switch(self, name: str, version: str) -> DataFrame:
         self._step("written", name)
         touch(self.spark, f"{self.root}/{name}/current/{version}")
         self._step("switched", name)
-        out = self.spark.read.parquet(target)
+        out = self.read(name)
         out.createOrReplaceTempView(name)
         return out
 
