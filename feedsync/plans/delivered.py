@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.operators.ids import materialise
 from feedsync.operators.staging import DEFAULT_CUTOFF_YEAR
 from feedsync.plans.config import DATASETS, TARGETS, Dataset, Inputs
 from feedsync.plans.sync import SyncRun
@@ -76,9 +75,7 @@ def exports_in_trees(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def exports_in_archives(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Exports shipped as zip archives in ``<root>/<table>``, unpacked once."""
     tables = [d.table for d in DATASETS.values()]
-    return {
-        t: materialise(read_zipped_snapshot(spark, f"{root}/{t}", DEFAULT_CUTOFF_YEAR), "unpacked") for t in tables
-    }
+    return {t: read_zipped_snapshot(spark, f"{root}/{t}", DEFAULT_CUTOFF_YEAR) for t in tables}
 
 
 def target_keys(store: TableStore) -> DataFrame:

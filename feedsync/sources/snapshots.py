@@ -8,20 +8,22 @@ as ``SnapshotFolder`` and ``FileName`` columns.
 
 from __future__ import annotations
 
-import io
+import shutil
+import uuid
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedsync.functions.folders import path_part, year_in
-from feedsync.session import ship_package
+from feedsync.session import fresh_run_folder, ship_package
 from feedsync.store import list_folders, list_names
 
 FOLDER_COLUMN = "SnapshotFolder"
@@ -41,6 +43,11 @@ def read_snapshot_tree(spark: SparkSession, root: str, cutoff: int | None = None
     paths = [f"{root}/{f}" for f in folders if _member_files(spark, f"{root}/{f}")]
     if not paths:
         raise ValueError(f"no Parquet files found in folders at {root}")
+    return _read_folders(spark, paths)
+
+
+def _read_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The Parquet files in the folders ``paths`` as one table."""
     path = F.col("_metadata.file_path")
     frames = {}
     for schema, group in _agreeing_paths(spark, paths):
@@ -94,111 +101,104 @@ def _agreeing_paths(spark: SparkSession, folders: list[str]) -> list[tuple[T.Str
     return sorted(groups.values(), key=lambda group: -len(group[0]))
 
 
-def _members(content: bytes, cutoff: int | None) -> Iterator[tuple[str, str, bytes]]:
-    """(folder, file, bytes) of each Parquet member of a zip archive whose
-    folder is not before the year ``cutoff``."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for info in archive.infolist():
-            if info.is_dir():
-                continue
-            parts = info.filename.strip("/").split("/")
-            name = parts[-1]
-            if len(parts) < 2 or name.startswith(("_", ".")) or not name.endswith(".parquet"):
-                continue
-            if cutoff is None or year_in(parts[-2]) >= cutoff:
-                yield parts[-2], name, archive.read(info)
+def _storage(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path as Spark writes it, and the path there."""
+    return FileSystem.from_uri(quote(path, safe=":/@"))
 
 
-def _arrow_schema_of(content: bytes) -> pa.Schema:
-    return pq.read_schema(io.BytesIO(content))
+def _hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
 
 
-def _normalise(schema: pa.Schema) -> pa.Schema:
-    """Nanosecond or zoned timestamps become microseconds without zone."""
-    fields = []
-    for f in schema:
-        if pa.types.is_timestamp(f.type):
-            fields.append(pa.field(f.name, pa.timestamp("us"), True))
-        else:
-            fields.append(pa.field(f.name, f.type, True))
-    return pa.schema(fields)
+def list_members(archives: DataFrame, cutoff: int | None = None) -> DataFrame:
+    """(archive, member) for each Parquet file in ``archives``, zip files by ``path``,
+    whose folder is not before the year ``cutoff``.
 
+    Only the directory at an archive's end is read, on the executors. Marker
+    files and other members are left out.
+    """
 
-def member_schemas(archives: DataFrame, cutoff: int | None = None) -> DataFrame:
-    """Distinct member schemas (serialised) across all archives, computed on
-    the executors from the Parquet footers."""
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                storage, place = _storage(path)
+                with storage.open_input_file(place) as source, zipfile.ZipFile(source) as archive:
+                    for name in archive.namelist():
+                        *_, folder, file = ("", "", *name.split("/"))
+                        if file.endswith(".parquet") and folder and not (_hidden(folder) or _hidden(file)):
+                            if cutoff is None or year_in(folder) >= cutoff:
+                                found.append({"archive": path, "member": name})
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("archive", pa.string()), ("member", pa.string())]))
+
+    return archives.select("path").mapInArrow(entries, "archive string, member string")
+
+
+def _plain_timestamps(schema: pa.Schema) -> pa.Schema:
+    """Timestamps in microseconds without zone, the only ones that Spark reads alike from every file."""
+    types = [pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in schema]
+    return pa.schema([pa.field(f.name, t) for f, t in zip(schema, types)])
+
+
+def _copy_member(storage: FileSystem, source: zipfile.ZipExtFile, target: str) -> None:
+    """Write one unpacked member to ``target``, a megabyte at a time; a file with
+    other timestamps is written anew, a row group at a time."""
+    with storage.open_output_stream(target) as out:
+        shutil.copyfileobj(source, out, 1 << 20)
+    with storage.open_input_file(target) as written:
+        file = pq.ParquetFile(written)
+        schema = _plain_timestamps(file.schema_arrow)
+        if schema.types == file.schema_arrow.types:
+            return
+        with storage.open_output_stream(f"{target}.plain") as out, pq.ParquetWriter(out, schema) as writer:
+            for group in range(file.num_row_groups):
+                writer.write_table(file.read_row_group(group).cast(schema, safe=False))
+    storage.move(f"{target}.plain", target)
+
+
+def unpack_members(members: DataFrame, root: str) -> DataFrame:
+    """Copy each (archive, member) to a folder of its own under ``root``; returns
+    the folders that hold ``<folder>/<file>``.
+
+    An executor opens the archive and reads that one member, so a large archive
+    is unpacked by as many tasks as it has members. A task that runs again
+    writes to a new folder, and only folders returned are ever read.
+    """
 
-    def schemas(batches):
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = set()
-            for content in batch.column("content").to_pylist():
-                for _, _, data in _members(content, cutoff):
-                    out.add(_normalise(_arrow_schema_of(data)).serialize().to_pybytes())
-            yield pa.RecordBatch.from_pydict({"schema": list(out)}, pa.schema([("schema", pa.binary())]))
+            for entry in batch.to_pylist():
+                storage, place = _storage(entry["archive"])
+                folder, file = entry["member"].split("/")[-2:]
+                target = f"{root}/{uuid.uuid4().hex}"
+                shared, base = _storage(target)
+                shared.create_dir(f"{base}/{folder}", recursive=True)
+                with storage.open_input_file(place) as source, zipfile.ZipFile(source) as archive:
+                    with archive.open(entry["member"]) as member:
+                        _copy_member(shared, member, f"{base}/{folder}/{file}")
+                yield pa.RecordBatch.from_pydict({"folder": [f"{target}/{folder}"]})
 
-    return archives.select("content").mapInArrow(schemas, "schema binary").distinct()
+    return members.mapInArrow(copy, "folder string")
 
 
 def read_zipped_snapshot(spark: SparkSession, path: str, cutoff: int | None = None) -> DataFrame:
     """Every row of every Parquet member of the zip archives at ``path``.
 
-    Archives are read with the ``binaryFile`` source, one row per archive,
-    and expanded on the executors with Arrow. Members' schemas are unified
-    first (a missing column is NULL, types widen), so the expansion produces
-    one fixed schema. Members in folders before the year ``cutoff`` stay packed.
+    Members are unpacked once, into the shared work folder, and then read like
+    a folder tree: files may disagree in the same ways, and Spark splits large
+    ones and skips what a query does not need. Members in folders before the
+    year ``cutoff`` stay packed. The archives must lie in storage that Arrow can
+    open, such as a mounted folder, HDFS or an object store.
     """
     ship_package(spark)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    serialised = [r["schema"] for r in member_schemas(archives, cutoff).collect()]
-    if not serialised:
+    members = list_members(archives, cutoff).collect()
+    if not members:
         raise ValueError(f"no Parquet members found in archives at {path}")
-    parsed = [pa.ipc.read_schema(pa.py_buffer(s)) for s in serialised]
-    unified = pa.schema([pa.field(n, _widened(parsed, n)) for n in _first_seen_order(parsed)])
-    out_schema = pa.schema(
-        [pa.field(FOLDER_COLUMN, pa.string()), pa.field(FILE_COLUMN, pa.string())] + list(unified)
-    )
-    spark_schema = from_arrow_schema(out_schema, prefer_timestamp_ntz=True)
-
-    def expand(batches):
-        for batch in batches:
-            for content in batch.column("content").to_pylist():
-                for folder, name, data in _members(content, cutoff):
-                    table = pq.read_table(io.BytesIO(data))
-                    cols = []
-                    for field in unified:
-                        if field.name in table.column_names:
-                            cols.append(table.column(field.name).cast(field.type))
-                        else:
-                            cols.append(pa.nulls(table.num_rows, field.type))
-                    n = table.num_rows
-                    full = pa.Table.from_arrays(
-                        [pa.array([folder] * n, pa.string()), pa.array([name] * n, pa.string())] + cols,
-                        schema=out_schema,
-                    )
-                    yield from full.to_batches(max_chunksize=65536)
-
-    return archives.select("content").mapInArrow(expand, spark_schema)
-
-
-def _widened(schemas: list[pa.Schema], name: str) -> pa.DataType:
-    """One type for a column: text where members disagree beyond numbers."""
-    seen = {s.field(name).type for s in schemas if name in s.names}
-    if len(seen) == 1:
-        return seen.pop()
-    if all(pa.types.is_integer(t) for t in seen):
-        return pa.int64()
-    if all(pa.types.is_integer(t) or pa.types.is_floating(t) for t in seen):
-        return pa.float64()
-    return pa.string()
-
-
-def _first_seen_order(schemas: list[pa.Schema]) -> list[str]:
-    names: list[str] = []
-    for schema in sorted(schemas, key=lambda s: -len(s)):
-        for name in schema.names:
-            if name not in names:
-                names.append(name)
-    return names
+    root = fresh_run_folder(spark, "unpacked")
+    root = root if "://" in root or root.startswith("file:") else f"file://{root}"
+    each = spark.createDataFrame(members, "archive string, member string").repartition(len(members))
+    return _read_folders(spark, [folder for (folder,) in unpack_members(each, root).collect()])
 
 
 def union_by_name(frames: dict[str, DataFrame], tag: str | None = "dataset") -> DataFrame:

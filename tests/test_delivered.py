@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
+import zipfile
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +15,7 @@ from feedsync.plans import jobs, reports
 from feedsync.plans.config import CHEMISTRY_FEED, FEED_GUARD
 from feedsync.plans.delivered import sync_into
 from feedsync.functions.predicates import matches
-from feedsync.sources.snapshots import read_snapshot_tree
+from feedsync.sources.snapshots import list_members, read_snapshot_tree, read_zipped_snapshot, unpack_members
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +45,42 @@ def test_disagreeing_files_widen(spark, tree):
     }
 
 
+def test_an_archive_reads_like_the_tree_it_holds(spark, tree, tmp_path):
+    """Made-up members: other letter case in a name, timestamps in nanoseconds, markers, and one file shipped twice."""
+    root, archives = tmp_path / "tree", tmp_path / "zip ped"
+    shutil.copytree(tree, root)
+    moment = pa.array([1_600_000_000_123_456_000], pa.timestamp("ns", "UTC"))
+    plain = moment.cast(pa.timestamp("us"))
+    (root / "y2003").mkdir()
+    pq.write_table(pa.table({"N": [7], "at": plain}), root / "y2003" / "a.parquet")
+    archives.mkdir()
+    with zipfile.ZipFile(archives / "all of it.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(root.glob("*/*.parquet")):
+            if "2003" not in str(file):
+                archive.write(file, f"export/{file.relative_to(root)}")
+        archive.writestr("export/y2002/_SUCCESS", b"")
+        archive.writestr("notes.txt", b"")
+    pq.write_table(pa.table({"N": [7], "at": moment}), tmp_path / "ns.parquet")
+    with zipfile.ZipFile(archives / "more.zip", "w") as archive:
+        archive.write(tmp_path / "ns.parquet", "y2003/a.parquet")
+        archive.write(root / "y2002" / "a.parquet", "y2002/a.parquet")
+    for cutoff in (2000, None):
+        one, other = read_snapshot_tree(spark, str(root), cutoff), read_zipped_snapshot(spark, str(archives), cutoff)
+        again = one.where("SnapshotFolder = 'y2002'")
+        columns = sorted(one.columns)
+        assert {c.lower(): t for c, t in one.dtypes} == {c.lower(): t for c, t in other.dtypes}
+        assert sorted(map(repr, one.union(again).select(columns).collect())) == sorted(map(repr, other.select(columns).toDF(*columns).collect()))
+
+
+def test_members_of_one_archive_are_unpacked_by_several_tasks(spark, tree, tmp_path):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
+        for file in Path(tree).glob("*/*.parquet"):
+            archive.write(file, str(file.relative_to(tree)))
+    members = list_members(spark.createDataFrame([(f"file:{tmp_path}/a.zip",)], "path string"))
+    tasks = unpack_members(members.repartition(4), f"file:{tmp_path}/out").withColumn("task", F.spark_partition_id())
+    assert members.count() == 4 and tasks.select("task").distinct().count() > 1
+
+
 def test_folders_before_the_cutoff_are_not_opened(spark, tree):
     assert not any("1999" in f for f in read_snapshot_tree(spark, tree, cutoff=2000).inputFiles())
     assert dict(read_snapshot_tree(spark, tree).dtypes)["n"] == "string"
