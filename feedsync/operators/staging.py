@@ -36,8 +36,13 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
 
 
 def prune_years(df: DataFrame, cutoff: int = DEFAULT_CUTOFF_YEAR, folder: str = "SnapshotFolder") -> DataFrame:
-    """Keep rows whose folder year is at least ``cutoff`` (the cutoff year kept)."""
-    return df.where(folder_year(F.col(folder)) >= F.lit(cutoff))
+    """Keep rows whose folder year is at least ``cutoff`` (the cutoff year kept).
+
+    The folders' names are looked up first, which reads that column alone, so
+    that the filter names them and a scan can skip all other folders' rows.
+    """
+    names = df.select(folder).distinct().where(folder_year(F.col(folder)) >= F.lit(cutoff)).collect()
+    return df.where(F.col(folder).isin([name for (name,) in names]))
 
 
 def folder_counts(df: DataFrame, cutoff: int | None = DEFAULT_CUTOFF_YEAR, folder: str = "SnapshotFolder") -> DataFrame:

@@ -82,6 +82,7 @@ def replace_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = SyncRun(spark, data_dir)
     staged = run.stage(BENTHIC)
     run.store.write("staged_benthic", staged)
+    run.store.publish("staged_benthic")
     table = spark.table("staged_benthic")
     return table.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("staged_benthic").alias("table_name"), "rows", F.lit(len(table.columns)).alias("columns")

@@ -46,6 +46,12 @@ def _written(store: TableStore, target: Target, rows: DataFrame, version: str) -
     return folders, store.spark.read.option("basePath", store.data_path(target.name, version)).parquet(*folders)
 
 
+def write_by_year(store: TableStore, target: Target, rows: DataFrame, version: str) -> DataFrame:
+    """Replace the stored target by ``rows``, in one folder per sample year."""
+    folders, _ = _written(store, target, rows, version)
+    return store.switch_to(target.name, version, folders) if folders else store.write(target.name, rows.limit(0))
+
+
 def merge_into(
     store: TableStore,
     target: Target,

@@ -46,7 +46,6 @@ def _is_plain_column(rule: Rule) -> bool:
         and _blank(rule.default_value)
         and not _blank(rule.src_table)
         and not _blank(rule.src_column)
-        and rule.src_table.lower() == rule.src_base_table.lower()
     )
 
 
@@ -79,9 +78,19 @@ def apply_rules(
     return crosswalk.translate(tables, rules, target, schema, carry={"objectid": "objectid"})
 
 
+# Columns of unified_taxonomy that are mapped as they stand, without a default.
+PLAIN_COLUMNS = ("sampledate", "collectionmethodcode", "baresult", "labsampleid", "resultqualcode", "collectionmethodname")
+
+
 def map_rule_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain column rules of unified_taxonomy: base columns renamed and cast."""
-    return apply_rules(SyncRun(spark, data_dir, persist_staging=False), BENTHIC, TAXONOMY.name, _is_plain_column)
+    """Plain column rules of unified_taxonomy: staged and lookup columns renamed
+    and cast. A column that no rule fills is NULL."""
+    run = SyncRun(spark, data_dir, persist_staging=False)
+    mapped = apply_rules(run, BENTHIC, TAXONOMY.name, _is_plain_column)
+    types = dict(run.store.read(TAXONOMY.name).dtypes)
+    return mapped.select(
+        "objectid", *[F.col(c) if c in mapped.columns else F.lit(None).cast(types.get(c, "string")).alias(c) for c in PLAIN_COLUMNS]
+    )
 
 
 def map_rule_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

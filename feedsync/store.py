@@ -195,6 +195,14 @@ class TableStore:
         out.createOrReplaceTempView(name)
         return out
 
+    def publish(self, name: str) -> None:
+        """Name the newest version in Spark's catalog, where every session finds
+        it; an earlier view of that name is replaced at once."""
+        columns = ", ".join(f"`{c}`" for c in self.read(name).columns)
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{part}`" for part in self.parts(name))
+        self.spark.catalog.dropTempView(name)  # made by the write; it would hide the view
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {rows}")
+
     def names(self) -> list[str]:
         """Tables written to this store."""
         return list_names(self.spark, self.root)

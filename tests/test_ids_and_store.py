@@ -8,7 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedsync.functions.predicates import matches
-from feedsync.operators.ids import number_rows
+from feedsync.functions.folders import folder_year
+from feedsync.operators.ids import number_rows, write_numbered
+from feedsync.operators.staging import prune_years
 from feedsync.plans.sync import StopRequested
 from feedsync.session import fresh_run_folder
 from feedsync.store import TableStore
@@ -76,3 +78,32 @@ def test_conditions(spark):
     assert df.where(matches({"p": "A"})).count() == 1
     with pytest.raises(ValueError):
         matches({"p": None})
+
+
+def test_published_table_is_found_by_other_sessions(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for value in (1, 2):
+        store.write("shared_name", spark.createDataFrame([(value,)], "a int"))
+        store.publish("shared_name")
+        assert [r.a for r in spark.newSession().table("shared_name").collect()] == [value]
+        assert [r.a for r in spark.table("shared_name").collect()] == [value]
+    spark.sql("DROP VIEW shared_name")
+
+
+def test_year_filter_names_the_folders_for_the_scan(spark, small):
+    export = spark.read.parquet(f"{small}/chemistry_snapshot.parquet")
+    kept = prune_years(export, 2015)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "In(SnapshotFolder" in plan or "PushedFilters: [In" in plan or "GreaterThanOrEqual(SnapshotFolder" in plan
+    assert {r[0] for r in kept.select(folder_year("SnapshotFolder")).distinct().collect()} == {
+        y for (y,) in export.select(folder_year("SnapshotFolder")).distinct().collect() if y >= 2015
+    }
+
+
+def test_rows_written_once_get_the_ids_of_their_order(spark):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k"), F.col("id").alias("v")).repartition(7)
+    numbered = write_numbered(rows, ["k", "v"], "test", start=10)
+    assert numbered.where(F.col("objectid") != F.col("k") + 10).count() == 0 and numbered.count() == 5000
+    spread = rows.withColumn("k", F.shiftleft("k", 12))
+    numbered = write_numbered(spread, ["k"], "test")
+    assert numbered.where(F.col("objectid") != F.expr("k >> 12")).count() == 0

@@ -153,7 +153,8 @@ def test_rules_of_each_kind(spark, delivery):
     by_id = lambda df, name: [r[1] for r in sorted(df.select("objectid", name).collect())]
     columns = steps.map_rule_columns(spark, delivery)
     assert by_id(columns, "baresult") == [5, 7, 8, 9, 1, 1, 3]
-    assert "lifestagecode" not in columns.columns and "sampletypecode" not in columns.columns
+    assert columns.columns == ["objectid", *steps.PLAIN_COLUMNS]
+    assert by_id(columns, "collectionmethodname") == [None] * 7  # no rule fills it
     defaults = steps.map_rule_defaults(spark, delivery)
     assert by_id(defaults, "lifestagecode") == ["L", "L", "X", "L", "L", "L", "X"]
     assert by_id(defaults, "replicate") == [1] * 7
