@@ -60,12 +60,13 @@ def merge_into(
     update: bool = True,
     guard: Mapping[str, object] | None = None,
     keep: tuple[str, ...] = (),
+    years: list[int] | None = None,
 ) -> Merged:
     """Merge ``source`` into the stored target and switch readers to the result.
 
     ``source`` has one row per key, without NULL keys, and the number of rows
     that carried the key in ``merge_rows``. For ``update``, ``guard`` and
-    ``keep`` see ``upsert``. Folders of years in which nothing is inserted or
+    ``keep`` see ``upsert``; ``years`` are those of the source, if known. Folders of years in which nothing is inserted or
     updated stay part of the table as they are. A target that is not stored by
     year yet is written in full.
     """
@@ -73,8 +74,9 @@ def merge_into(
     parts = store.parts(target.name)
     current = None
     if all(period_of(part, YEAR_COLUMN) for part in parts):
-        years = source.select(F.year(target.dated).cast("string")).distinct().collect()
-        current = store.read_periods(target.name, YEAR_COLUMN, [year for (year,) in years])
+        if years is None:
+            years = [year for (year,) in source.select(F.year(target.dated)).distinct().collect()]
+        current = store.read_periods(target.name, YEAR_COLUMN, list(map(str, years)))
     by_year = current is not None
     if current is None:
         current = store.read(target.name)
@@ -90,7 +92,10 @@ def merge_into(
     changed = {str(year) for year, action, _, _ in counted if action in CHANGES}
     new = [f for f in folders if period_of(f, YEAR_COLUMN) in changed or (update and not by_year)]
     old = parts if not update else [p for p in parts if by_year and period_of(p, YEAR_COLUMN) not in changed]
-    rows = store.switch_to(target.name, version, old + new) if old + new else store.write(target.name, current.limit(0))
+    if old + new:
+        rows = store.switch_to(target.name, version, old + new, current.schema)
+    else:
+        rows = store.write(target.name, current.limit(0))
 
     actions = dict.fromkeys(ACTIONS, 0)
     for _, action, count, _ in counted:

@@ -249,12 +249,14 @@ class SyncRun:
         NULL keys themselves pass ``write_quarantine=False``.
         """
         keys = list(TARGETS[route.target].keys)
-        counts = translated.agg(F.count(F.lit(1)), F.count(F.when(any_null(keys), 1))).first()
+        target = TARGETS[route.target]
+        years = F.collect_set(F.year(target.dated))
+        counts = translated.agg(F.count(F.lit(1)), F.count(F.when(any_null(keys), 1)), years).first()
         if write_quarantine:
             self.store.write(f"{route.target}_key_quarantine", self.null_key_rows(route, translated))
         version = new_version() + (f"-{version_tag}" if version_tag else "")
         merged = merge_into(
-            self.store, TARGETS[route.target], self.survivors(route, translated), version, update=update, guard=guard, keep=keep
+            self.store, target, self.survivors(route, translated), version, update=update, guard=guard, keep=keep, years=counts[2]
         )
         self.changes[route.target] = merged.by_year
         self._record(dataset.name, route.target, "translated", counts[0])

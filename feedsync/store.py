@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 # What a merge notes with each row it writes: what happened to the row, and how
@@ -118,6 +119,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
         self.on_step = on_step
+        self._schemas: dict[str, T.StructType] = {}  # by version, so that files are asked only once
 
     def _step(self, step: str, name: str) -> None:
         if self.on_step is not None:
@@ -143,26 +145,31 @@ class TableStore:
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None or name in self.seeds
 
-    def _load(self, parts: list[str]) -> DataFrame:
-        """The rows in ``parts``, without the columns a merge notes beside them."""
-        return self.spark.read.parquet(*parts).drop(*NOTES)
+    def _load(self, name: str, version: str | None, parts: list[str]) -> DataFrame:
+        """Rows in ``parts`` of a version, without what a merge notes beside them."""
+        known = version or self.seeds[name]
+        if known not in self._schemas:
+            self._schemas[known] = self.spark.read.parquet(*parts).drop(*NOTES).schema
+        return self.spark.read.schema(self._schemas[known]).parquet(*parts)
 
     def read(self, name: str) -> DataFrame:
-        return self._load(self.parts(name))
+        version = self.current_version(name)
+        return self._load(name, version, self.parts(name, version))
 
     def read_version(self, name: str, version: str) -> DataFrame:
         """One committed version of ``name``, as listed by ``versions``."""
         if version not in self.versions(name):
             raise KeyError(f"table {name!r} has no version {version!r}")
-        return self._load(self.parts(name, version))
+        return self._load(name, version, self.parts(name, version))
 
     def read_periods(self, name: str, column: str, values: list[str]) -> DataFrame | None:
         """The rows of some periods; None if the table is not written by ``column``."""
-        parts = self.parts(name)
+        version = self.current_version(name)
+        parts = self.parts(name, version)
         if not all(period_of(part, column) for part in parts):
             return None
         wanted = [part for part in parts if period_of(part, column) in values]
-        return self._load(wanted) if wanted else self._load(parts[:1]).limit(0)
+        return self._load(name, version, wanted) if wanted else self._load(name, version, parts[:1]).limit(0)
 
     def write(self, name: str, df: DataFrame, version: str | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and switch readers to it.
@@ -182,8 +189,11 @@ class TableStore:
         df.write.mode("errorifexists").partitionBy(column).parquet(target)
         return [f"{target}/{folder}" for folder in list_folders(self.spark, target)]
 
-    def switch_to(self, name: str, version: str, parts: list[str]) -> DataFrame:
-        """Make ``parts``, new folders and those taken over, the newest version of ``name``."""
+    def switch_to(self, name: str, version: str, parts: list[str], schema: T.StructType | None = None) -> DataFrame:
+        """Make ``parts``, new folders and those taken over, the newest version of
+        ``name``. Give the rows' ``schema`` if it is known."""
+        if schema is not None:
+            self._schemas[version] = schema
         write_lines(self.spark, f"{self.root}/{name}/parts/{version}", parts)
         return self._switch(name, version)
 
