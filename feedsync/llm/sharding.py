@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.llm.ranking import ROWS_PER_BUCKET, running_total
-from feedsync.llm.tables import documents, saved
+from feedsync.llm.tables import broadcast_if_small, documents, saved
 
 GRID_BITS = 4
 
@@ -47,32 +47,48 @@ def hilbert_index(point: tuple[int, ...], bits: int = GRID_BITS) -> int:
     return index
 
 
-def sortable(column: Column, kind: str) -> Column:
-    """A number in the column's order; texts go by their first six bytes."""
-    if kind == "string":
-        start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return column.cast("double")
+def text_steps(rows: DataFrame, dimension: str, steps: int) -> DataFrame:
+    """(value, step) for each text of a dimension: its place among all rows, in ``steps`` equal parts.
+
+    Whole values are ranked, from their counts; their first bytes only deal
+    them to tasks. A value goes where the middle of its rows lies.
+    """
+    value = F.col(f"`{dimension}`")
+    start = F.coalesce(F.substring(F.encode(value, "UTF-8"), 1, 6), F.lit(b""))
+    counts = rows.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.count("*").alias("n"), F.first(start).alias("start"))
+    counts = saved(counts.withColumn("all", F.lit(0)), "values")
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    middle = 2 * F.col("before") + F.col("n")
+    return saved(running_total(counts, "all", "start", ["value"], "n").select("value", F.floor(middle * steps / (2 * total)).alias("step")), "steps")
 
 
-def on_curve(rows: DataFrame, dimensions: list[str]) -> Column:
-    """Hilbert index of each row's grid cell.
+def with_cells(rows: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Add __cell: the Hilbert index of each row's grid cell.
 
-    Each dimension is cut at its own approximate quantiles, so cells follow
-    the data; NULL goes to the first cell of its axis. Only the cut points
-    reach the driver.
+    Each dimension is cut so that cells follow the data: numbers at their
+    approximate quantiles, texts by their rank. NULL goes to the first cell of
+    its axis. Only the cut points reach the driver.
     """
     kinds = dict(rows.dtypes)
     steps = 1 << GRID_BITS
     shares = [k / steps for k in range(1, steps)]
-    numbers = [sortable(F.col(f"`{d}`"), kinds[d]) for d in dimensions]
-    cuts = rows.agg(*[F.percentile_approx(n, shares, 1000).alias(f"c{k}") for k, n in enumerate(numbers)]).first()
-    cell = F.lit(0)
-    for number, edges in zip(numbers, cuts):
-        steps_up = sum((F.when(number > edge, 1).otherwise(0) for edge in edges or []), F.lit(0))
-        cell = cell * steps + steps_up
+    numbers = [d for d in dimensions if kinds[d] != "string"]
+    cuts = {}
+    if numbers:
+        quantiles = [F.percentile_approx(F.col(f"`{d}`").cast("double"), shares, 1000).alias(f"c{k}") for k, d in enumerate(numbers)]
+        cuts = dict(zip(numbers, rows.agg(*quantiles).first()))
+    placed, cell = rows, F.lit(0)
+    for k, d in enumerate(dimensions):
+        if d in cuts:
+            number = F.col(f"`{d}`").cast("double")
+            step = sum((F.when(number > edge, 1).otherwise(0) for edge in cuts[d] or []), F.lit(0))
+        else:
+            found = text_steps(rows, d, steps).toDF(f"__value{k}", f"__step{k}")
+            placed = placed.join(broadcast_if_small(found), F.col(f"`{d}`") == F.col(f"__value{k}"), "left")
+            step = F.coalesce(f"__step{k}", F.lit(0))
+        cell = cell * steps + step
     curve = ",".join(str(hilbert_index(point)) for point in product(range(steps), repeat=len(dimensions)))
-    return F.get(F.expr(f"array({curve})"), cell)
+    return placed.select(*[f"`{c}`" for c in rows.columns], F.get(F.expr(f"array({curve})"), cell.cast("int")).alias("__cell"))
 
 
 def place(rows: DataFrame, dimensions: list[str], identity: list[str], shards: int = 8) -> DataFrame:
@@ -83,7 +99,7 @@ def place(rows: DataFrame, dimensions: list[str], identity: list[str], shards: i
     A cell with many rows is split by a hash, so no task sorts a whole cell.
     ``rows`` should be a narrow, written table. No rows give no shards.
     """
-    placed = saved(rows.withColumn("__cell", on_curve(rows, dimensions)), "curve")
+    placed = saved(with_cells(rows, dimensions), "curve")
     cells = placed.groupBy("__cell").agg(F.ceil(F.count("*") / ROWS_PER_BUCKET).alias("__parts"))
     spread = F.pmod(F.xxhash64(*identity), F.col("__parts"))
     ordered = running_total(

@@ -208,6 +208,17 @@ def test_shards_are_even_and_gapless(docs, rows, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_sources_with_a_common_beginning_lie_apart(spark):
+    rows = [(k, "aa", f"https://crawl.example/{'ab'[k % 2]}", 100) for k in range(400)] + [(400, None, None, 100)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, source string, size long")
+    placed = sharding.with_cells(table, ["lang", "source", "size"])
+    cells = {source: {r[0] for r in placed.where(F.col("source") == source).select("__cell").collect()} for source in (rows[0][2], rows[1][2])}
+    assert placed.count() == len(rows) and [len(found) for found in cells.values()] == [1, 1]
+    assert len(set.union(*cells.values())) == 2
+    steps = {r.value: r.step for r in sharding.text_steps(table, "source", 16).collect()}
+    assert steps == {rows[0][2]: 4, rows[1][2]: 12}
+
+
 def test_each_file_of_shards_is_a_run_of_the_curve(spark, docs, tmp_path):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins shuffle, as they do for large tables
     try:
