@@ -247,18 +247,40 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix(empty).count() == 0 and mixing.mixed(table).count() == sum(r.copies for r in got)
 
 
-def test_mix_fills_gaps_until_nothing_fits(spark):
+def test_mix_ends_within_half_of_the_smallest_document(spark):
     rng = random.Random(12)
     sizes = [(i, "long", 1 << rng.randrange(4, 16)) for i in range(60)] + [(i, "long", 1) for i in range(60, 80)]
-    sizes += [(i, "other", 40_000) for i in range(100, 110)]
+    sizes += [(i, "other", 40_000) for i in range(100, 110)] + [(200, "p", 100), (201, "q", 90), (202, "q", 350), (203, None, 7)]
+    sizes += [(204, "q", 0), (205, "zero", 0), (None, "q", 40), (206, "r", 50), (206, "r", 50)]
     table = spark.createDataFrame(sizes, "doc_id long, source string, size long")
-    for seed in range(3):
-        chosen = mixing.copies(table, seed).join(table.withColumn("key", F.xxhash64("doc_id", "source", "size")), "key").collect()
-        for source in ("long", "other"):
-            own = [r for r in chosen if r.source == source]
-            gap = own[0].target - sum(r.copies * r.size for r in own)
-            fewest = min(r.copies for r in own)
-            assert gap >= 0 and all(r.size > gap for r in own if r.copies == fewest)
+    repeats = Counter(sizes)
+    for seed in range(2):
+        chosen = defaultdict(list)
+        for r in mixing.document_copies(table, seed).collect():
+            chosen[r.document.source].append((r.document.size * repeats[tuple(r.document)], r.copies, r.target))
+        assert sum(map(len, chosen.values())) == len(repeats)
+        for own in chosen.values():
+            missing = own[0][2] - sum(words * copies for words, copies, _ in own)
+            spare = [words for words, copies, _ in own if words and copies < 3]
+            assert all(0 <= copies <= 3 for _, copies, _ in own)
+            assert abs(missing) <= min(spare, default=0) / 2 + 1e-6
+
+
+def test_each_single_document_is_taken_as_often_as_lands_nearest(spark):
+    table = spark.createDataFrame([(k, s, 100) for k, s in enumerate("abc")], "doc_id long, source string, size long")
+    found = {r.document.source: (round(r.target, 1), r.copies) for r in mixing.document_copies(table).collect()}
+    assert found == {"a": (187.5, 2), "b": (75.0, 1), "c": (37.5, 0)}
+
+
+def test_documents_are_drawn_as_often_as_their_chances_say(spark):
+    sizes = [(k, "ab"[k % 2], 4 ** (1 + k // 2 % 4)) for k in range(16_000)]
+    found = defaultdict(list)
+    for r in mixing.document_copies(spark.createDataFrame(sizes, "doc_id long, source string, size long")).collect():
+        found[r.document.source, r.document.size].append((r.copies, int(r.target / r.source_size) + r.chance))
+    assert len(found) == 8 and len({round(own[0][1], 6) for own in found.values()}) == 8
+    for own in found.values():
+        copies, expected = np.mean(own, axis=0)
+        assert abs(copies - expected) < 0.04
 
 
 def test_token_counts_equal_the_library(spark, docs, rows):
