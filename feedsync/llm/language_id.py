@@ -18,23 +18,24 @@ ORDERS = (1, 2, 3)
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 UNKNOWN = "und"
-MAX_LANGUAGES = 1000
+LANGUAGES_AT_ONCE = 200  # a block of log-probabilities takes about 50 MB
 
 
 def ngram_buckets(pieces: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Start of each piece in the joined text, and one bucket array per n-gram order.
 
     Pieces are lower-cased and joined by enough line breaks that no n-gram
-    holds characters of two pieces.
+    holds characters of two pieces. One n-gram of each order begins at every
+    character, so a piece gives the same ones wherever it stands.
     """
     gap = "\n" * max(ORDERS)
     lowered = [p.lower() + gap for p in pieces]
     sizes = np.fromiter(map(len, lowered), np.int64, len(lowered))
-    codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), "<u4")
+    codes = np.frombuffer("".join([*lowered, gap[1:]]).encode("utf-32-le", "surrogatepass"), "<u4")
     found, mixed = [], np.zeros(len(codes), np.uint32)
     for order in ORDERS:
         mixed = mixed * np.uint32(0x01000193) + codes  # one character more than in the order before
-        found.append((mixed * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS))
+        found.append((mixed[: sizes.sum()] * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS))
         mixed = mixed[:-1]
         codes = codes[1:]
     return np.cumsum(sizes) - sizes, found
@@ -77,23 +78,28 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     return parts.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages in code point order and their log-probabilities, one row per bucket.
+def train(docs: DataFrame) -> DataFrame:
+    """The model: n-gram counts (lang, bucket, n, block) of all texts that name their language.
 
-    The matrix has a fixed number of buckets, and at most ``MAX_LANGUAGES``
-    columns; more distinct languages than that are an error.
+    Languages are dealt into blocks of about ``LANGUAGES_AT_ONCE``, so their
+    number has no limit.
     """
     ship_package(docs.sparkSession)
     counts = saved(ngram_counts(docs), "ngram-counts")
-    langs = [row.lang for row in counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()]
-    if len(langs) > MAX_LANGUAGES:
-        raise ValueError(f"lang holds more than {MAX_LANGUAGES} values")
-    langs = sorted(langs)
-    matrix = np.ones((BUCKETS, len(langs)))
-    for column, lang in enumerate(langs):
-        own = counts.where(F.col("lang") == lang).select("bucket", "n").toArrow()
-        matrix[own["bucket"].to_numpy(), column] += own["n"].to_numpy()
-    return langs, np.log(matrix / matrix.sum(axis=0)).astype(np.float32)
+    blocks = -(-counts.select("lang").distinct().count() // LANGUAGES_AT_ONCE)
+    return counts.withColumn("block", F.pmod(F.xxhash64("lang"), F.lit(max(blocks, 1))))
+
+
+def log_probabilities(counts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Languages of one block in code point order and their log-probabilities, one row per bucket."""
+    langs = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    matrix = np.ones((BUCKETS, len(langs)), np.float32)
+    for first in range(0, len(langs), 20):  # at most 20 times BUCKETS rows are fetched at once
+        own = counts.where(F.col("lang").isin(langs[first : first + 20])).select("lang", "bucket", "n").toArrow()
+        grams = np.ones((BUCKETS, len(langs[first : first + 20])))
+        grams[own["bucket"].to_numpy(), np.searchsorted(langs[first:], own["lang"].to_pylist())] += own["n"].to_numpy()
+        matrix[:, first : first + 20] = np.log(grams / grams.sum(axis=0))
+    return langs, matrix
 
 
 def log_likelihoods(texts: list[str | None], matrix: np.ndarray) -> np.ndarray:
@@ -108,50 +114,73 @@ def log_likelihoods(texts: list[str | None], matrix: np.ndarray) -> np.ndarray:
     return totals
 
 
-def identify(docs: DataFrame, langs: list[str], matrix: np.ndarray) -> DataFrame:
-    """All columns of ``docs`` with lang_pred and score, which replace columns of those names.
+def compare(rows: DataFrame, langs: list[str], matrix: np.ndarray) -> DataFrame:
+    """Bring (lang_pred, score, likelihood) of each row up to date with one more block of languages.
 
-    score is the probability of the predicted language among the learned
-    ones; ties go to the first language in code point order. NULL and empty
-    texts, texts without a letter, and all texts when no language was learned
-    get ``und`` and score 0.
+    likelihood is that of the best language so far, and score its probability
+    among all languages so far.
     """
-    model = docs.sparkSession.sparkContext.broadcast(matrix)
-    rows = docs.drop("lang_pred", "score")
+    model = rows.sparkSession.sparkContext.broadcast(matrix)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            if langs:
-                totals = log_likelihoods(texts, model.value)
-                best = totals.argmax(axis=1)
-                score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-            named = [bool(langs) and any(map(str.isalpha, t or "")) for t in texts]
+            totals = log_likelihoods(texts, model.value)
+            place, top = totals.argmax(axis=1), totals.max(axis=1)
+            share = np.exp(totals - top[:, None]).sum(axis=1)
+            found = []
+            for k, before in enumerate(zip(*(batch.column(c).to_pylist() for c in ("lang_pred", "score", "likelihood")))):
+                new = langs[place[k]], 1 / share[k], top[k]
+                if not any(map(str.isalpha, texts[k] or "")):
+                    new = before
+                elif before[0] != UNKNOWN:
+                    better, worse = (new, before) if (new[2], before[0]) > (before[2], new[0]) else (before, new)
+                    others = np.exp(worse[2] - better[2]) / worse[1]
+                    new = better[0], 1 / (1 / better[1] + others), better[2]
+                found.append(new)
+            kept = batch.schema.names[:-3]
             yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns,
-                    pa.array([langs[best[k]] if ok else UNKNOWN for k, ok in enumerate(named)], pa.string()),
-                    pa.array([float(score[k]) if ok else 0.0 for k, ok in enumerate(named)], pa.float64()),
-                ],
-                [*batch.schema.names, "lang_pred", "score"],
+                [*batch.columns[:-3], *(pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.string(), pa.float64(), pa.float64())))],
+                [*kept, "lang_pred", "score", "likelihood"],
             )
 
-    return rows.mapInArrow(predict, StructType([*rows.schema]).add("lang_pred", "string").add("score", "double"))
+    return rows.mapInArrow(predict, rows.schema)
+
+
+def identify(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """All columns of ``docs`` with lang_pred and score, which replace columns of those names.
+
+    score is the probability of the predicted language among the learned
+    ones; ties go to the first language in code point order. NULL and empty
+    texts, texts without a letter, and all texts when no language was learned
+    get ``und`` and score 0. Long texts are scored whole, and repeated rows get
+    equal results. Each further block of languages reads the texts once more.
+    """
+    start = [F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("likelihood")]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "lang_pred", "score")]
+    rows = docs.select(F.struct(*others).alias("others"), "text", *start)
+    blocks = [row.block for row in model.select("block").distinct().orderBy("block").collect()]
+    for place, block in enumerate(blocks):
+        rows = compare(saved(rows, "languages") if place else rows, *log_probabilities(model.where(F.col("block") == block)))
+    columns = [F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    return rows.select(*columns, "lang_pred", "score")
 
 
 def with_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which a language can be told, learned from all rows that name theirs.
 
     NULL and empty texts and texts without a letter are rejected, and no
-    others, also when no row names its language. Columns stay as they are, and
-    repeated rows stay repeated.
+    others, also when no row names its language. A NULL lang becomes the
+    predicted one; other columns stay as they are, and repeated rows stay
+    repeated.
     """
-    langs, matrix = train(docs)
-    if not langs:  # one language without a name, which all texts with a letter are in
-        langs, matrix = [""], np.zeros((BUCKETS, 1), np.float32)
+    model = train(docs)
+    if model.isEmpty():  # one language without a name, which all texts with a letter are in
+        model = docs.sparkSession.createDataFrame([("", 0, 1, 0)], "lang string, bucket int, n long, block long")
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    known = identify(docs.select(F.struct(*others).alias("others"), "text"), langs, matrix)
-    columns = [F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns]
+    known = identify(docs.select(F.struct(*others).alias("others"), "text"), model)
+    filled = {"text": F.col("text"), "lang": F.coalesce("others.lang", F.nullif("lang_pred", F.lit(""))).alias("lang")}
+    columns = [filled.get(c, F.col(f"others.`{c}`")) for c in docs.columns]
     return known.where(F.col("lang_pred") != UNKNOWN).select(*columns)
 
 
@@ -159,5 +188,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of the ids."""
     docs = documents(spark, data_dir)
     held_out = id_remainder(F.col("doc_id"), 5) == 0
-    langs, matrix = train(docs.where(~held_out))
-    return identify(docs.select("doc_id", "text"), langs, matrix).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identify(docs.select("doc_id", "text"), train(docs.where(~held_out))).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

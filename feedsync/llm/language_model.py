@@ -8,7 +8,6 @@ binary search, so a model may be larger than a worker's memory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -28,6 +27,7 @@ from feedsync.session import fresh_run_folder, ship_package
 END, BEGIN = np.int64(1), np.int64(2)  # stand where a word's hash would
 SHARD_KEYS = 2_000_000
 HELD_KEYS = 4_000_000
+MAPPED_FILES = 20_000  # Linux allows a process some 65,000 mappings
 
 
 # Sorted arrays in shared storage
@@ -44,16 +44,23 @@ def write_arrays(folder: str, *arrays: np.ndarray) -> str:
     return name
 
 
+@lru_cache(maxsize=MAPPED_FILES)
 def map_arrays(folder: str, name: str, columns: int) -> np.ndarray:
-    """Map a written file into memory; storage that cannot be mapped is copied to an unnamed local file first."""
+    """Map a written file into memory; storage that cannot be mapped is copied to an unnamed local file first.
+
+    The mapping outlasts the file handle, which is closed, so a model of many
+    files needs no more open files than a small one.
+    """
     system, path = fs.FileSystem.from_uri(folder)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", "<i8", "r").reshape(columns, -1)
-    with tempfile.TemporaryFile() as copy, system.open_input_stream(f"{path}/{name}") as source:
+        with pa.memory_map(f"{path}/{name}") as file:
+            return np.frombuffer(file.read_buffer(), "<i8").reshape(columns, -1)
+    with tempfile.NamedTemporaryFile() as copy, system.open_input_stream(f"{path}/{name}") as source:
         while block := source.read(1 << 24):
             copy.write(block)
         copy.flush()
-        return np.memmap(copy, "<i8", "r").reshape(columns, -1)
+        with pa.memory_map(copy.name) as file:
+            return np.frombuffer(file.read_buffer(), "<i8").reshape(columns, -1)
 
 
 class Shards(NamedTuple):
@@ -66,11 +73,15 @@ class Shards(NamedTuple):
 
 
 @lru_cache(maxsize=8)
-def opened(shards: Shards) -> list[np.ndarray]:
-    return [
-        map_arrays(shards.folder, name, shards.columns) if rows else np.zeros((shards.columns, 0), np.int64)
-        for name, rows in zip(shards.names, shards.rows)
-    ]
+def rows_before(shards: Shards) -> np.ndarray:
+    return np.cumsum((0, *shards.rows))
+
+
+def touched(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs, with the places where it does."""
+    order = np.argsort(parts, kind="stable")
+    found, first = np.unique(parts[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, first[1:]))
 
 
 def shard_of(keys: np.ndarray, count: int) -> np.ndarray:
@@ -81,17 +92,13 @@ def shard_of(keys: np.ndarray, count: int) -> np.ndarray:
 def look_up(shards: Shards, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Position of each key in the whole table (-1 if absent) and its value (0 if absent)."""
     place, value = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
-    shard = shard_of(keys, len(shards.names))
-    order = np.argsort(shard, kind="stable")
-    bounds = np.searchsorted(shard[order], np.arange(len(shards.names) + 1))
-    before = 0
-    for (held, values), first, last in zip(opened(shards), bounds[:-1], bounds[1:]):
-        if last > first and len(held):
-            own = order[first:last]
+    before = rows_before(shards)
+    for shard, own in touched(shard_of(keys, len(shards.names))):
+        if shards.rows[shard]:
+            held, values = map_arrays(shards.folder, shards.names[shard], shards.columns)
             at = np.minimum(np.searchsorted(held, keys[own]), len(held) - 1)
             hit = held[at] == keys[own]
-            place[own[hit]], value[own[hit]] = at[hit] + before, values[at[hit]]
-        before += len(held)
+            place[own[hit]], value[own[hit]] = at[hit] + before[shard], values[at[hit]]
     return place, value
 
 
@@ -133,11 +140,11 @@ def count_in_shards(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray]
     """
 
     def packed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        shard = shard_of(keys, shards)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(1, shards))
-        split = [[part.tobytes() for part in np.split(values[order], cuts)] for values in (keys, counts)]
-        return pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int32()), *map(pa.array, split)], ["shard", "keys", "counts"])
+        found = [(shard, keys[own].tobytes(), counts[own].tobytes()) for shard, own in touched(shard_of(keys, shards))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))],
+            ["shard", "keys", "counts"],
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -290,9 +297,10 @@ def train(docs: DataFrame) -> Model:
 def follower_counts(model: Model, places: np.ndarray) -> np.ndarray:
     """The four figures of each word position; zeros for unknown words."""
     out = np.zeros((4, len(places)), np.int64)
-    for block, table in enumerate(opened(model.followers)):
-        own = np.flatnonzero(places // SHARD_KEYS == block)
-        out[:, own] = table[:, places[own] % SHARD_KEYS]
+    known = np.flatnonzero(places >= 0)
+    for block, own in touched(places[known] // SHARD_KEYS):
+        table = map_arrays(model.followers.folder, model.followers.names[block], model.followers.columns)
+        out[:, known[own]] = table[:, places[known[own]] % SHARD_KEYS]
     return out
 
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.llm.ranking import ROWS_PER_BUCKET, running_total
 from feedsync.llm.tables import broadcast_if_small, documents, saved
 
 GRID_BITS = 4
+IDENTITY = ["doc_id", "text_crc32", "size", "source", "lang"]  # rows equal in these are interchangeable
 
 
 def hilbert_index(point: tuple[int, ...], bits: int = GRID_BITS) -> int:
@@ -136,7 +137,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     get slots of their own.
     """
     rows = saved(measured(docs), "measured")
-    return place(rows, ["lang", "source", "size"], ["doc_id", "text_crc32", "size", "source", "lang"], shards)
+    return place(rows, ["lang", "source", "size"], IDENTITY, shards)
 
 
 def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -147,15 +148,21 @@ def sharded(docs: DataFrame, shards: int = 8) -> DataFrame:
     places and to get into this order; placement itself moves only ids and
     metadata.
     """
-    identity = ["doc_id", "lang", "source", "size", "text_crc32"]
-    key = F.xxhash64(*identity).alias("__key")
     rows = saved(measured(docs), "measured")
-    places = place(rows, ["lang", "source", "size"], ["doc_id", "text_crc32", "size", "source", "lang"], shards)
+    places = place(rows, ["lang", "source", "size"], IDENTITY, shards)
     added = ["size", "text_crc32", "shard", "slot"]
     plain = docs.drop(*added)
-    size, crc = (column.alias(name) for column, name in zip(text_measures(), ("size", "text_crc32")))
-    texts = plain.select("*", size, crc).select(key, *[f"`{c}`" for c in plain.columns]).dropDuplicates(["__key"])
-    placed = texts.join(places.select(key, *added), "__key").drop("__key")
+    size, crc = text_measures()
+    key = F.struct("doc_id", crc.alias("text_crc32"), size.alias("size"), "source", "lang").alias("__key")
+    # Rows that share a key are numbered on both sides; a fixed order keeps the numbers when a task is run again.
+    content = F.xxhash64(*[f"`{name}`" for name, kind in plain.dtypes if "map<" not in kind])
+    texts = plain.select(key, *[f"`{c}`" for c in plain.columns]).withColumn(
+        "__copy", F.row_number().over(Window.partitionBy("__key").orderBy(content))
+    )
+    places = places.select(F.struct(*IDENTITY).alias("__key"), *added).withColumn(
+        "__copy", F.row_number().over(Window.partitionBy("__key").orderBy("shard", "slot"))
+    )
+    placed = texts.join(places, ["__key", "__copy"]).drop("__key", "__copy")
     return placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 
 

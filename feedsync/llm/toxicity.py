@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ SEPARATORS = ".-_*~"
 SWAPPED, DROPPED, SPACED, JOINED, SHORTENED, HALVED, KEPT = 0.5, 0.5, 4.0, 4.0, 0.7, 3.0, 8.0  # costs, in natural logarithms
 REMEMBERED, REMEMBERED_BYTES = 200_000, 64  # only short strings come again often
 SYMBOLS = 64
+OVERLAP = 100  # words that parts of a long text share; no word written apart has more letters
 
 
 def _class(characters: str) -> np.ndarray:
@@ -148,11 +150,14 @@ class Restorer:
         the last word need no more than the two next to their space. ``given``
         characters belong to the first.
         """
-        if around not in self.closed:
-            if len(self.closed) > REMEMBERED:
-                self.closed.clear()
-            self.closed[around] = self.restore(around, given).count(" ") < around.count(" ")
-        return self.closed[around]
+        found = self.closed.get(around)
+        if found is None:
+            found = self.restore(around, given).count(" ") < around.count(" ")
+            if len(around) <= REMEMBERED_BYTES:
+                if len(self.closed) > REMEMBERED:
+                    self.closed.clear()
+                self.closed[around] = found
+        return found
 
     def parted(self, found: Words) -> Iterator[tuple[int, int]]:
         """First and last word of each group of words that are likely one word, or several, written apart."""
@@ -184,11 +189,20 @@ class Restorer:
         yield from zip(turns[::2].tolist(), turns[1::2].tolist())
 
     def features(self, texts: list[bytes | None]) -> Iterator[linear.Features]:
-        """Features of all words of each text, disguised ones as what they stand for."""
-        for found in words(text and text.lower() for text in texts):
-            yield self._features(found)
+        """Features of all words of each text, disguised ones as what they stand for.
 
-    def _features(self, found: Words) -> linear.Features:
+        Parts of a long text share ``OVERLAP`` words. Words written apart that
+        touch a cut are left to the part that holds them whole.
+        """
+        held, continued = None, False
+        for found in chain(words((text and text.lower() for text in texts), overlap=OVERLAP), [None]):
+            if held is not None:
+                goes_on = found is not None and len(held.row) > 0 and len(found.row) > 0 and held.row[-1] == found.row[0]
+                yield self._features(held, continued, goes_on)
+                continued = goes_on
+            held = found
+
+    def _features(self, found: Words, continued: bool, goes_on: bool) -> linear.Features:
         data = np.frombuffer(found.data, np.uint8)
         within = lambda mask, first, last: (total := np.append(0, np.cumsum(mask)))[last] - total[first]
         inner = np.append(np.flatnonzero(INNER[data]), len(data))
@@ -208,7 +222,10 @@ class Restorer:
         rows = [found.row[usual]]
         hashes = [xxh64(found.data, first[usual], last[usual])]
         disguised = [(found.row[k], found.data[found.starts[k] : found.ends[k]]) for k in np.flatnonzero(odd)]
-        disguised += [(found.row[k], found.data[found.starts[k] : found.ends[last]]) for k, last in self.parted(found)]
+        for k, last in self.parted(found):
+            cut = continued and k == 0 or goes_on and last == len(found.row) - 1
+            if not cut or last - k >= OVERLAP - 1:
+                disguised.append((found.row[k], found.data[found.starts[k] : found.ends[last]]))
         for row, raw in disguised:
             meant = self.meanings(raw)
             rows.append(np.full(len(meant), row))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import resource
 import zlib
 from collections import Counter, defaultdict
 
@@ -182,13 +183,41 @@ def test_languages_are_told_apart(spark, empty):
     made = [(i, " ".join("".join(rng.choices(letters[l], k=4)) for _ in range(30)), l) for i, l in enumerate(["aa", "bb"] * 40)]
     made += [(100, None, "aa"), (101, "12 .", "bb"), (102, "", None)]
     table = spark.createDataFrame(made, "doc_id long, text string, lang string")
-    got = {r.doc_id: r for r in language_id.identify(table, *language_id.train(table.where("doc_id % 4 > 1"))).collect()}
+    got = {r.doc_id: r for r in language_id.identify(table, language_id.train(table.where("doc_id % 4 > 1"))).collect()}
     assert all(got[i].lang_pred == l for i, _, l in made[:80])
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (100, 101, 102))
     assert language_id.with_language(table).count() == 80
     unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in language_id.with_language(unlabelled).collect()) == list(range(80))
-    assert language_id.identify(table, *language_id.train(empty)).where("lang_pred != 'und'").count() == 0
+    assert language_id.identify(table, language_id.train(empty)).where("lang_pred != 'und'").count() == 0
+
+
+def test_any_number_of_languages_is_compared(spark):
+    rng = random.Random(3)
+    made = [(k, prose(rng, 6), f"junk {k}") for k in range(1001)] + [(2000, prose(rng, 40), None), (2001, "Ra", None), (2002, "?", None)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    grams = lambda text: np.concatenate(language_id.ngram_buckets([text])[1])
+    shares = {}
+    for _, text, lang in made[:1001]:
+        counts = 1.0 + np.bincount(grams(text), minlength=language_id.BUCKETS)
+        shares[lang] = np.log(counts / counts.sum()).astype("f4")
+    asked = table.where("doc_id % 100 = 0 or doc_id > 1000")
+    got = language_id.identify(asked, language_id.train(table)).collect()
+    assert len(got) == 14 and {r.lang_pred for r in got if r.doc_id == 2002} == {"und"}
+    for r in got:
+        if r.doc_id != 2002:
+            totals = {lang: share[grams(r.text)].sum(dtype="f8") for lang, share in shares.items()}
+            best = max(totals, key=totals.get)
+            assert r.lang_pred == best
+            assert math.isclose(r.score, 1 / sum(math.exp(t - totals[best]) for t in totals.values()), rel_tol=1e-6)
+
+
+def test_predicted_languages_fill_missing_ones(spark):
+    made = [(1, "abc abd abc", "aa", "x"), (2, "xyz xyy xyz", "bb", "y"), (3, "xyz yyz", None, "z"), (3, "xyz yyz", None, "z"), (4, None, "aa", None)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string, lang_pred string")
+    kept = language_id.with_language(table)
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect())) == [made[0], made[1], (3, "xyz yyz", "bb", "z"), (3, "xyz yyz", "bb", "z")]
 
 
 def test_curve_visits_every_cell_in_single_steps():
@@ -208,6 +237,13 @@ def test_shards_are_even_and_gapless(docs, rows, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_shards_keep_the_other_columns_of_repeated_rows(spark):
+    made = [(1, "t", "aa", None, note) for note in ("first", "second", "second")] + [(None, None, None, None, "third")]
+    got = sharding.sharded(spark.createDataFrame(made, "doc_id long, text string, lang string, source string, note string"), 2)
+    assert sorted(r.note for r in got.collect()) == ["first", "second", "second", "third"]
+    assert sorted((r.shard, r.slot) for r in got.collect()) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 def test_sources_with_a_common_beginning_lie_apart(spark):
     rows = [(k, "aa", f"https://crawl.example/{'ab'[k % 2]}", 100) for k in range(400)] + [(400, None, None, 100)]
     table = spark.createDataFrame(rows, "doc_id long, lang string, source string, size long")
@@ -323,6 +359,18 @@ def test_words_disguised_in_places_or_at_length_are_restored(spark):
     assert [got[k] for k in range(len(got))] == [1] * len(disguised) + [0] * len(plain)
 
 
+def test_words_written_apart_are_restored_across_cuts_of_long_texts(spark):
+    rng = random.Random(8)
+    made = [(i, prose(rng, 30) + " grumpfish" * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    sample = linear.labelled_sample(table.select("doc_id", "text"), table.select("doc_id", "toxic"), "toxic", F.lit(True))
+    filler = "ra to mi ke " * 22_000
+    tests = [filler[: (1 << 18) - at].rsplit(" ", 1)[0] + " g r u m p f i s h " + filler for at in (4, 12, 20)] + [filler * 2]
+    asked = spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string")
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity_scores(asked, sample, toxicity.character_counts(table)).collect()}
+    assert [got[k] for k in range(4)] == [1, 1, 1, 0]
+
+
 def test_character_model_counts_every_document(spark, small, monkeypatch):
     counted = []
     none = np.zeros((2, toxicity.BUCKETS), np.int64)
@@ -365,6 +413,57 @@ def test_language_model_is_normalised_and_counts_are_exact(spark, docs, rows, em
     assert language_model.score(docs, language_model.train(empty)).count() == len(rows)
 
 
+def test_smoothed_scores_equal_a_plain_model(spark, rows):
+    texts = [["<s>", *(r[1] or "").lower().encode().split(), None] for r in rows[:70]]
+    pairs = Counter(pair for t in texts for pair in zip(t, t[1:]))
+    history = Counter(h for t in texts for h in t[:-1])
+    before = Counter(w for _, w in pairs)
+    of_pairs, of_words = (
+        language_model.discounts(*(sum(n == k for n in c.values()) for k in (1, 2, 3, 4))) for c in (pairs, before)
+    )
+    spread = sum(of_words[min(n, 3)] for n in before.values()) / len(pairs) / (len(before) + 1)
+    left = defaultdict(float)
+    for (h, _), n in pairs.items():
+        left[h] += of_pairs[min(n, 3)] / history[h]
+
+    def chance(h, w):
+        single = max(before[w] - of_words[min(before[w], 3)], 0) / len(pairs) + spread
+        if h not in history:
+            return single
+        return max(pairs[h, w] - of_pairs[min(pairs[h, w], 3)], 0) / history[h] + left[h] * single
+
+    model = language_model.train(spark.createDataFrame(rows[:70], SCHEMA))
+    for r in language_model.score(spark.createDataFrame(rows[60:84], SCHEMA), model).collect():
+        own = ["<s>", *(dict((x[0], x[1]) for x in rows)[r.doc_id] or "").lower().encode().split(), None]
+        assert math.isclose(r.score, sum(math.log10(chance(h, w)) for h, w in zip(own, own[1:])), rel_tol=1e-9)
+
+
+def test_a_model_of_many_files_needs_few_open_ones(tmp_path):
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 62, 3000))
+    shard = language_model.shard_of(keys, 400)
+    parts = [keys[shard == k] for k in range(400)]
+    names = tuple(language_model.write_arrays(str(tmp_path), part, part % 97) for part in parts)
+    shards = language_model.Shards(str(tmp_path), names, tuple(map(len, parts)), 2)
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (max(map(int, os.listdir("/proc/self/fd"))) + 20, limits[1]))
+    try:
+        place, value = language_model.look_up(shards, np.append(keys, 5))
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert (np.concatenate(parts)[place[:-1]] == keys).all() and (value[:-1] == keys % 97).all() and place[-1] == -1
+
+
+def test_pipeline_keeps_the_right_documents(spark, tmp_path):
+    rng = random.Random(21)
+    texts = {k: prose(rng, 80) for k in range(12)}
+    texts |= {20: texts[3], 21: texts[4].upper(), 22: None, 23: "12 34", 24: texts[5] + " " + (leak := prose(rng, 12)) + " " + prose(rng, 40)}
+    made = [(k, t, None if k == 7 else "aa", "s") for k, t in texts.items()]
+    spark.createDataFrame(made, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(k, texts[k], "aa") for k in range(12)]
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark, small, odd):
     for folder in (small, odd):
         docs = spark.read.parquet(f"{folder}/documents.parquet")
