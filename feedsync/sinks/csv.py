@@ -9,13 +9,10 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedsync.session import ship_package
-
 WRITE_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -95,17 +92,12 @@ def split_records(text: str) -> list[str]:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The raw text of each record of the CSV files at ``path``, with the
-    leading integer field parsed as ``objectid``. Each file is one task."""
-    ship_package(spark)
-    files = spark.read.text(path, wholetext=True)
-
-    def records(batches):
-        for batch in batches:
-            rows = []
-            for text in batch["value"]:
-                for record in split_records(text):
-                    head = record.split(",", 1)[0]
-                    rows.append((int(head) if head else None, record))
-            yield pd.DataFrame(rows, columns=["objectid", "record"]).astype({"objectid": "Int32"})
-
-    return files.mapInPandas(records, "objectid int, record string")
+    leading integer field parsed as ``objectid``.
+
+    Only the first field is declared, so the reader hands over each longer
+    record whole, as it does with records that do not fit a schema. It streams
+    the files; a record of one field is just its id.
+    """
+    options = READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record"}
+    found = spark.read.options(**options).schema("objectid int, record string").csv(path)
+    return found.select("objectid", F.coalesce("record", F.col("objectid").cast("string"), F.lit("")).alias("record"))

@@ -83,3 +83,14 @@ def test_csv_keeps_small_decimals_line_breaks_and_fractions(spark):
     records = {r["objectid"]: r["record"].split(",")[1] for r in read_records(spark, folder).collect()}
     assert records == {1: "0.00000000", 2: "0.00000012", 3: "-12.50000000"}
     assert sorted(map(tuple, read_csv(spark, folder, df.schema).collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_csv_records_are_read_without_holding_files_in_python(spark):
+    folder = fresh_run_folder(spark, "csv-streamed")
+    rows = [(1, 'two\nlines, "quoted"', "end\r"), (2, None, None), (None, "no id", " ")]
+    write_csv(spark.createDataFrame(rows, "objectid int, a string, b string"), folder)
+    records = read_records(spark, folder)
+    plan = records._jdf.queryExecution().toString()
+    assert "MapInPandas" not in plan and "wholetext" not in plan
+    found = {(r["objectid"], r["record"]) for r in records.collect()}
+    assert found == {(1, '1,"two\nlines, ""quoted""","end\r"'), (2, "2,,"), (None, ",no id, ")}
