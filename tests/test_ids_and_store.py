@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from feedsync.functions.predicates import matches
 from feedsync.functions.folders import folder_year
 from feedsync.operators.ids import number_rows, write_numbered
-from feedsync.operators.staging import prune_years
+from feedsync.operators.staging import keep_years, prune_years
+from feedsync.plans.config import Target
+from feedsync.plans.merging import merge_into
 from feedsync.plans.sync import StopRequested
 from feedsync.session import fresh_run_folder
-from feedsync.store import TableStore
+from feedsync.store import TableStore, new_version
 
 
 @settings(max_examples=8, deadline=None)
@@ -107,3 +109,35 @@ def test_rows_written_once_get_the_ids_of_their_order(spark):
     spread = rows.withColumn("k", F.shiftleft("k", 12))
     numbered = write_numbered(spread, ["k"], "test")
     assert numbered.where(F.col("objectid") != F.expr("k >> 12")).count() == 0
+
+
+def test_years_are_read_from_folder_names_not_from_every_row(spark):
+    folders = ["Benthic_2018", "2018", "benthic 2019", None]
+    export = spark.createDataFrame([(name, n) for name in folders for n in range(3)], "SnapshotFolder string, n int")
+    kept = keep_years(export, lambda year: year == 2018)
+    assert "regexp_replace" not in kept._jdf.queryExecution().toString()
+    assert sorted(map(tuple, kept.collect())) == [(name, n) for name in ("2018", "Benthic_2018") for n in range(3)]
+
+
+def test_rows_are_numbered_by_one_number_for_their_block(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 1), ("b", 1)], "k string, v int")
+    numbered = number_rows(df, ["k", "v"])
+    assert "hashpartitioning(__off" in numbered._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, numbered.collect())) == [(0, "a", 1), (1, "b", 1), (2, "b", 2)]
+
+
+def test_merged_rows_are_not_moved_again_to_be_written(spark):
+    plans = []
+
+    class Watched(TableStore):
+        def write_periods(self, name, df, column, version):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            return super().write_periods(name, df, column, version)
+
+    target = Target("seen", ("station", "day"), "day")
+    rows = spark.sql("SELECT 's' AS station, timestamp_ntz'2019-05-01' AS day, 1 AS n, 1L AS merge_rows")
+    store = Watched(spark, fresh_run_folder(spark, "merge-test"))
+    store.write("seen", rows.drop("merge_rows").limit(0))
+    merged = merge_into(store, target, rows, new_version())
+    assert merged.actions["inserted"] == merged.rows.count() == 1
+    assert plans and not any("Rebalance" in plan or "Repartition" in plan for plan in plans)
