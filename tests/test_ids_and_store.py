@@ -111,6 +111,25 @@ def test_rows_written_once_get_the_ids_of_their_order(spark):
     assert numbered.where(F.col("objectid") != F.expr("k >> 12")).count() == 0
 
 
+def test_rows_that_lie_in_order_are_numbered_in_their_files(spark):
+    rows = spark.range(0, 400, numPartitions=4).select((F.col("id") / 2).cast("int").alias("k"), F.col("id").alias("v"))
+    numbered = write_numbered(rows.where("v <> 7"), ["k", "v"], "test", block_columns=1)
+    got = sorted((r["objectid"], r["v"]) for r in numbered.collect())
+    assert got == list(enumerate(v for v in range(400) if v != 7))
+    assert len([f for f in numbered.inputFiles() if "/rows/" in f]) == 4
+
+
+def test_files_whose_ranges_meet_are_numbered_in_one_order(spark):
+    apart = [("a", k, k) for k in range(100)]
+    meeting = [("b", k // 3, k) for k in range(100)]  # three rows share each number, some across two files
+    nulls = [(None, None, k) for k in range(10)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(apart + meeting + nulls, 7), "f string, k int, v int")
+    for rows in (df, df.repartition(5)):
+        numbered = write_numbered(rows, ["f", "k", "v"], "test", start=5, block_columns=2).collect()
+        assert [tuple(r)[1:] for r in sorted(numbered)] == nulls + apart + meeting
+        assert sorted(r["objectid"] for r in numbered) == list(range(5, 215))
+
+
 def test_years_are_read_from_folder_names_not_from_every_row(spark):
     folders = ["Benthic_2018", "2018", "benthic 2019", None]
     export = spark.createDataFrame([(name, n) for name in folders for n in range(3)], "SnapshotFolder string, n int")
